@@ -21,13 +21,41 @@ MEAN_FUNCTION = "mean_of_state"
 MEAN_STATE_FUNCTION = "mean_state"
 
 
-def register_hash_function(spark: SparkSession, name: str = HASH_FUNCTION, factor: int = 23) -> str:
+def java_string_hash(s: str, factor: int = 23) -> int:
+    """``(h * factor)`` wrapped to signed 32 bits, ``h`` the JVM string hash
+    (``h = 31 * h + u`` over UTF-16 code units, wrapping at 32 bits)."""
+    data = s.encode("utf-16-be", "surrogatepass")
+    h = 0
+    for i in range(0, len(data), 2):
+        h = (31 * h + ((data[i] << 8) | data[i + 1])) & 0xFFFFFFFF
+    h = (h * factor) & 0xFFFFFFFF
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def register_hash_function(
+    spark: SparkSession, name: str = HASH_FUNCTION, factor: int = 23, vectorized: bool = True
+) -> str:
     """Register ``name(s STRING) -> INT``: the JVM string hash of ``s`` times
-    ``factor``, wrapped to signed 32 bits. NULL gives NULL, '' gives 0."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "
-        f"RETURN {string_hash_sql('s', factor)}"
-    )
+    ``factor``, wrapped to signed 32 bits. NULL gives NULL, '' gives 0.
+
+    By default the function is a pandas UDF fed by Arrow batches that hashes
+    each distinct string of a batch once (ids repeat heavily). With
+    ``vectorized=False`` it is a pure SQL function (higher-order array
+    functions, no Python worker), slower per row on long strings.
+    """
+    if not vectorized:
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "
+            f"RETURN {string_hash_sql('s', factor)}"
+        )
+        return name
+
+    @F.pandas_udf("int")
+    def hashed(s: pd.Series) -> pd.Series:
+        uniques = {v: java_string_hash(v, factor) for v in s.dropna().unique()}
+        return s.map(uniques).astype("Int32")
+
+    spark.udf.register(name, hashed)
     return name
 
 

@@ -339,3 +339,52 @@ def readings_text_sink(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "readings_text")
     files.write_bucketed_text(files.record_lines(sensor_feed(spark, folder)), out)
     return files.read_bucketed_text(spark, out)
+
+
+# --- landed lines, whole jobs ----------------------------------------------
+
+def ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid landed lines typed as readings (bad lines set aside)."""
+    return line_readings(spark, folder)
+
+
+def lines_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Jump alerts over readings parsed from landed lines."""
+    return alerts.jump_alerts(line_readings(spark, folder))
+
+
+def lines_rising_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sustained-rise alerts over readings parsed from landed lines."""
+    return alerts.rising_alerts(line_readings(spark, folder)).select("id", "fire_ts", "message")
+
+
+def lines_threshold_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed readings routed to the main or side output at 30 degrees."""
+    return routing.route_threshold(line_readings(spark, folder))
+
+
+def lines_split_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed readings split at 30 degrees and merged as warnings and healthy notes."""
+    return routing.connect_branches(line_readings(spark, folder))
+
+
+def lines_sql_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed readings above 10 degrees, selected in SQL over a view."""
+    return sql_filter(spark, line_readings(spark, folder), "line_readings_view")
+
+
+def lines_sensor_mean_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Running mean changelog over readings parsed from landed lines."""
+    return rolling.mean_changelog(line_readings(spark, folder))
+
+
+def lines_window_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Window reduces with lateness over readings parsed from landed lines."""
+    return lateness.window_reduce_with_lateness(line_readings(spark, folder))
+
+
+def lines_to_bucketed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Record text of parsed readings in hourly event-time bucket folders, read back."""
+    out = run_folder(spark, "lines_text")
+    files.write_bucketed_text(files.record_lines(line_readings(spark, folder)), out)
+    return files.read_bucketed_text(spark, out)
