@@ -44,6 +44,7 @@ def register_hash_function(
     functions, no Python worker), slower per row on long strings.
     """
     if not vectorized:
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "
             f"RETURN {string_hash_sql('s', factor)}"

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from streamlytics.functions.text import ascii_digits
 
 # An optional sign, then ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain or exponent-form decimal number (no NaN, Infinity, hex or suffixes).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Characters at or below U+0020, as the JVM's String.trim removes them.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # An optional sign, then decimal digits of any script (Unicode category Nd).
-UNICODE_INTEGER_PATTERN = r"^[+-]?\p{Nd}+$"
+UNICODE_INTEGER_PATTERN = r"^[+-]?\p{Nd}+\z"
 
 REASON_FIELDS = "too_few_fields"
 REASON_TS = "bad_ts"
@@ -95,8 +95,9 @@ def parse_reading_lines(lines: DataFrame, on_error: str = "quarantine") -> DataF
     lines; see :func:`quarantined_lines`) or ``"fail"``."""
     checked = check_reading_lines(lines)
     if on_error == "fail":
-        checked = fail_on_invalid(checked)
-    elif on_error != "quarantine":
+        # No filter: every row passes the guard, so any invalid one raises.
+        return fail_on_invalid(checked).select("seq", "id", "ts", "temperature")
+    if on_error != "quarantine":
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     return valid_readings(checked)
 
@@ -119,7 +120,7 @@ def parse_int_lines(lines: DataFrame, on_error: str = "quarantine") -> DataFrame
     """``seq, value`` for every valid integer line."""
     checked = check_int_lines(lines)
     if on_error == "fail":
-        checked = fail_on_invalid(checked)
+        return fail_on_invalid(checked).select("seq", "value")
     return checked.where(F.col("reason").isNull()).select("seq", "value")
 
 
@@ -136,5 +137,5 @@ def poison_guard(lines: DataFrame, prefix: str = "mkl", on_error: str = "quarant
     (``quarantine``) those that start with the poison prefix."""
     checked = check_poison(lines, prefix)
     if on_error == "fail":
-        checked = fail_on_invalid(checked, "poison line")
+        return fail_on_invalid(checked, "poison line").select("seq", "line")
     return checked.where(F.col("reason").isNull()).select("seq", "line")

@@ -16,8 +16,8 @@ from streamlytics.sources.lines import finite_number, integer_field
 
 def unquote(field: Column) -> Column:
     """Remove one pair of enclosing double quotes, if present."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    return F.when(quoted, F.regexp_extract(field, r'^"(.*)"$', 1)).otherwise(field)
+    quoted = field.rlike(r'^".*"\z') & (F.length(field) >= 2)
+    return F.when(quoted, F.regexp_extract(field, r'^"(.*)"\z', 1)).otherwise(field)
 
 
 def check_topic_records(records: DataFrame) -> DataFrame:
