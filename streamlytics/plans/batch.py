@@ -388,3 +388,11 @@ def lines_to_bucketed_text(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "lines_text")
     files.write_bucketed_text(files.record_lines(line_readings(spark, folder)), out)
     return files.read_bucketed_text(spark, out)
+
+
+def rising_alerts_in_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Sustained-rise alerts with rows taken in arrival (seq) order, the event
+    clock being each reading's own ts: ``armed_seq, id, fire_ts, message``."""
+    return alerts.rising_alerts(sensor_readings(spark, folder), order=("seq",)).select(
+        "armed_seq", "id", "fire_ts", "message"
+    )

@@ -21,7 +21,7 @@ def unquote(field: Column) -> Column:
 
 
 def check_topic_records(records: DataFrame) -> DataFrame:
-    """Adds ``id INT, timestamp_field BIGINT, tempture DOUBLE`` and ``reason``.
+    """Adds ``decoded_id INT, decoded_timestamp BIGINT, tempture DOUBLE`` and ``reason``.
 
     A record is valid when ``value`` is UTF-8 text of exactly three
     comma-separated fields, each optionally in double quotes and none empty:
@@ -78,13 +78,18 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     )
 
 
-def encode_readings(decoded: DataFrame) -> DataFrame:
-    """One CSV record per reading: ``value = id,timestamp,tempture`` as text,
-    keyed by the source ``partition, offset``; decoding it gives the row back."""
-    value = F.concat_ws(
-        ",", F.col("id").cast("string"), F.col("timestamp").cast("string"), double_text("tempture")
+def encoded_value(id_col: str = "id", ts_col: str = "timestamp", temp_col: str = "tempture") -> Column:
+    """``id,timestamp,tempture`` as CSV text: plain integers and the shortest
+    round-trip decimal of the temperature, no quotes."""
+    return F.concat_ws(
+        ",", F.col(id_col).cast("string"), F.col(ts_col).cast("string"), double_text(temp_col)
     )
-    return decoded.select("partition", "offset", value.alias("value"))
+
+
+def encode_readings(decoded: DataFrame) -> DataFrame:
+    """One CSV record per reading, keyed by the source ``partition, offset``;
+    decoding its ``value`` gives the row back."""
+    return decoded.select("partition", "offset", encoded_value().alias("value"))
 
 
 def as_topic_records(df: DataFrame, value: str = "value", key: str | None = None) -> DataFrame:
