@@ -8,7 +8,10 @@ user code that cannot be written as SQL.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -129,3 +132,8 @@ def register_python_mean(spark: SparkSession, name: str = "py_mean") -> str:
 
     spark.udf.register(name, py_mean)
     return name
+
+
+# Code of this module runs in Python workers; it travels with each task by
+# value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
