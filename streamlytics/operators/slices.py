@@ -2,29 +2,36 @@
 
 A rolling operator needs each key's rows in order. A plain
 ``Window.partitionBy(key).orderBy(seq)`` sends all rows of a key to one task,
-so a key holding a third of the data would hold a third of the work. Here the
-order column is cut into contiguous *slices* of a bounded number of rows, and
-windows run per ``(key, slice)``. What a slice needs from the rows before it
-is carried in from a small summary (one row per key and slice):
+so a key holding a third of the data would hold a third of the work.
+
+Here one aggregate counts the rows per key first. A *heavy* key -- more than
+``slice_rows`` rows -- has its order column cut into contiguous *slices* of
+about ``slice_rows`` rows each; every other key is one slice. Windows then run
+per ``(key, slice)``. What a slice needs from the rows before it is carried in
+from a summary with one row per heavy slice:
 
 * associative running aggregates (sum, count, min, max) take the aggregate of
-  all earlier slices (:func:`running`);
+  the key's earlier slices (:func:`running`);
 * look-backs (the previous row, the previous ``k`` rows) take the last rows of
   earlier slices (:func:`previous_values`, :func:`with_lookback`).
 
-With one slice (small inputs) no carry is computed at all.
+Heavy keys and their slices number at most ``2 * rows / slice_rows``, so both
+small tables are broadcast with a proven bound. Without heavy keys no carry is
+computed at all and the plan is a plain window per key.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 SLICE = "_slice"
+HEAVY = "_heavy"
 # Rows per slice: the most rows of one key that one task orders at a time.
 DEFAULT_SLICE_ROWS = 1 << 21
+# Upper bound on heavy keys handled by slicing (each has over slice_rows rows).
+MAX_HEAVY_KEYS = 200_000
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 _CARRY = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
@@ -34,32 +41,61 @@ def _name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 
 
-def add_slices(df: DataFrame, order: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> tuple[DataFrame, int]:
-    """Add ``_slice``: equal-width ranges of ``order`` sized so that a slice
-    holds about ``slice_rows`` rows. Returns the frame and the slice count.
+def _light(df: DataFrame) -> DataFrame:
+    return df.withColumn(SLICE, F.lit(0).cast("bigint")).withColumn(HEAVY, F.lit(False))
+
 
-    One small aggregate (min, max, count of the order column) sizes the slices.
+def add_slices(
+    df: DataFrame, keys: list[str], order: str, slice_rows: int = DEFAULT_SLICE_ROWS
+) -> tuple[DataFrame, bool]:
+    """Add ``_slice`` and ``_heavy``; return the frame and whether any key is heavy.
+
+    Heavy keys are found with one aggregate per key (partial counts combine
+    before the shuffle); their slice widths travel as a broadcast table.
     """
-    stats = df.agg(
-        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or not stats["n"] or stats["lo"] is None:
-        return df.withColumn(SLICE, F.lit(0).cast("bigint")), 1
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    wanted = max(1, math.ceil(n / max(1, slice_rows)))
-    width = max(1, math.ceil((hi - lo + 1) / wanted))
-    count = (hi - lo) // width + 1
-    if count == 1:
-        return df.withColumn(SLICE, F.lit(0).cast("bigint")), 1
-    return df.withColumn(SLICE, F.expr(f"CAST(({_name(order)} - {lo}) DIV {width} AS BIGINT)")), count
+    if not keys:
+        stats = df.agg(
+            F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
+        ).first()
+        if stats is None or stats["n"] <= slice_rows or stats["lo"] is None:
+            return _light(df), False
+        lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+        width = max(1, -(-(hi - lo + 1) // -(-n // slice_rows)))
+        sliced = df.withColumn(SLICE, F.expr(f"CAST(({_name(order)} - {lo}) DIV {width} AS BIGINT)"))
+        return sliced.withColumn(HEAVY, F.lit(True)), True
+
+    counts = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
+    )
+    heavy_rows = counts.where(F.col("_n") > slice_rows).limit(MAX_HEAVY_KEYS + 1).collect()
+    if not heavy_rows:
+        return _light(df), False
+    if len(heavy_rows) > MAX_HEAVY_KEYS:
+        raise ValueError(f"more than {MAX_HEAVY_KEYS} keys exceed {slice_rows} rows; raise slice_rows")
+    spark = df.sparkSession
+    schema = counts.select(*keys).schema.add("_lo", LongType()).add("_w", LongType())
+    widths = [
+        (*(r[k] for k in keys), int(r["_lo"]),
+         max(1, -(-(int(r["_hi"]) - int(r["_lo"]) + 1) // -(-int(r["_n"]) // slice_rows))))
+        for r in heavy_rows
+    ]
+    heavy = spark.createDataFrame(widths, schema)
+    sliced = (
+        df.join(F.broadcast(heavy), keys, "left")
+        .withColumn(HEAVY, F.col("_w").isNotNull())
+        .withColumn(
+            SLICE,
+            F.when(F.col(HEAVY), F.expr(f"CAST(({_name(order)} - _lo) DIV _w AS BIGINT)"))
+            .otherwise(F.lit(0).cast("bigint")),
+        )
+        .drop("_lo", "_w")
+    )
+    return sliced, True
 
 
 def _carry_join(out: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    # The carry has one row per key and slice. Without keys it has one row per
-    # slice, a count bounded by the slice sizing, so it is broadcast.
-    if not keys:
-        return out.join(F.broadcast(carry), [SLICE], "left")
-    return out.join(carry, [*keys, SLICE], "left")
+    # One row per heavy slice: bounded by the slice sizing, so broadcast.
+    return out.join(F.broadcast(carry), [*keys, SLICE], "left")
 
 
 def running(
@@ -78,13 +114,13 @@ def running(
     empty for a global running value, still computed in parallel slices.
     """
     order = [order] if isinstance(order, str) else list(order)
-    sliced, n = add_slices(df, order[0], slice_rows)
+    sliced, sliced_any = add_slices(df, keys, order[0], slice_rows)
     upto = 0 if not exclusive else -1
     w = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     cols = [_AGG[kind](c).over(w).alias(name) for name, (kind, c) in specs.items()]
     out = sliced.select("*", *cols)
-    if n > 1:
-        summary = sliced.groupBy(*keys, SLICE).agg(
+    if sliced_any:
+        summary = sliced.where(F.col(HEAVY)).groupBy(*keys, SLICE).agg(
             *[_AGG[kind](c).alias(name) for name, (kind, c) in specs.items()]
         )
         prior = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -106,7 +142,7 @@ def running(
         for name, (kind, _) in specs.items():
             if kind == "count":
                 out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
-    return out.drop(SLICE)
+    return out.drop(SLICE, HEAVY)
 
 
 def previous_values(
@@ -120,15 +156,15 @@ def previous_values(
     """Add ``prev_<c>`` (the key's previous row's value in ``order``) and
     ``has_prev`` (False on the key's first row)."""
     order = [order] if isinstance(order, str) else list(order)
-    sliced, n = add_slices(df, order[0], slice_rows)
+    sliced, sliced_any = add_slices(df, keys, order[0], slice_rows)
     w = Window.partitionBy(*keys, SLICE).orderBy(*order)
     out = sliced.select(
         "*",
         *[F.lag(c).over(w).alias(prefix + c) for c in cols],
         (F.row_number().over(w) > 1).alias("has_prev"),
     )
-    if n > 1:
-        last = sliced.groupBy(*keys, SLICE).agg(
+    if sliced_any:
+        last = sliced.where(F.col(HEAVY)).groupBy(*keys, SLICE).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_last")
         )
         kw = Window.partitionBy(*keys).orderBy(SLICE)
@@ -140,7 +176,7 @@ def previous_values(
                 prefix + c, F.when(first, F.col("_carry")[c]).otherwise(F.col(prefix + c))
             )
         out = out.withColumn("has_prev", F.col("has_prev") | F.col("_carry").isNotNull()).drop("_carry")
-    return out.drop(SLICE)
+    return out.drop(SLICE, HEAVY)
 
 
 HALO = "_halo"
@@ -156,21 +192,25 @@ def with_lookback(
     """Prepare a window over each key's rows in ``order`` whose frames reach
     back at most ``k`` rows.
 
-    Returns the rows plus, for every slice, up to ``k`` *halo* rows (the key's
-    last rows before the slice, flagged ``_halo``), and the window to use.
-    Evaluate the frame functions, then drop halo rows with
+    Returns the rows plus, for every slice of a heavy key, up to ``k`` *halo*
+    rows (the key's last rows before the slice, flagged ``_halo``), and the
+    window to use. Evaluate the frame functions, then drop halo rows with
     ``where(~col("_halo"))``.
     """
-    sliced, n = add_slices(df, order[0], slice_rows)
+    sliced, sliced_any = add_slices(df, keys, order[0], slice_rows)
     w = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    base = sliced.withColumn(HALO, F.lit(False))
-    if n == 1:
+    base = sliced.withColumn(HALO, F.lit(False)).drop(HEAVY)
+    if not sliced_any:
         return base, w
-    cols = [c for c in df.columns]
+    cols = list(df.columns)
     last_first = Window.partitionBy(*keys, SLICE).orderBy(*[F.col(c).desc() for c in order])
-    tail = sliced.withColumn("_rd", F.row_number().over(last_first)).where(F.col("_rd") <= k)
-    # The tail table holds the last k rows of every slice: in key order, the
-    # k rows before a slice's first tail row are the k rows before the slice.
+    tail = (
+        sliced.where(F.col(HEAVY))
+        .withColumn("_rd", F.row_number().over(last_first))
+        .where(F.col("_rd") <= k)
+    )
+    # The tail table holds the last k rows of every heavy slice: in key order,
+    # the k rows before a slice's first tail row are the k rows before the slice.
     key_order = Window.partitionBy(*keys).orderBy(*order)
     rec = F.struct(*[F.col(c) for c in cols])
     looked = tail.select(
