@@ -73,13 +73,14 @@ def register_token_function(spark: SparkSession, name: str = TOKEN_FUNCTION, sep
     counts UTF-16 code units. Call it with ``FROM t, LATERAL name(t.col)``.
     """
     pattern = separator.replace("\\", "\\\\").replace("'", "\\'")
-    parts = f"split(s, '{pattern}', -1)"
-    from_end = f"array_position(reverse(transform({parts}, t -> t != '')), true)"
+    # Trailing empty tokens are exactly what follows the last run of separators
+    # at the end, so strip that run and split the rest; no array lambdas needed.
+    stripped = f"regexp_replace(s, '(?:{pattern})+\\\\z', '')"
     tokens = (
         f"CASE WHEN s IS NULL THEN CAST(array() AS ARRAY<STRING>) "
         f"WHEN NOT s RLIKE '{pattern}' THEN array(s) "
-        f"WHEN {from_end} = 0 THEN CAST(array() AS ARRAY<STRING>) "
-        f"ELSE slice({parts}, 1, CAST(size({parts}) - {from_end} + 1 AS INT)) END"
+        f"WHEN {stripped} = '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split({stripped}, '{pattern}', -1) END"
     )
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) "

@@ -79,15 +79,14 @@ def java_split(c: str | Column, pattern: str = "_") -> Column:
     token; a string of separators only gives no tokens. NULL gives NULL.
     """
     s = _col(c)
-    parts = F.split(s, pattern, -1)
-    # 1-based position, from the end, of the last non-empty token (0: none).
-    from_end = F.array_position(F.reverse(F.transform(parts, lambda t: t != F.lit(""))), True)
-    kept = F.when(from_end == 0, F.array().cast("array<string>")).otherwise(
-        F.slice(parts, 1, F.size(parts) - from_end.cast("int") + 1)
+    stripped = F.regexp_replace(s, f"(?:{pattern})+\\z", "")
+    empty = F.array().cast("array<string>")
+    return (
+        F.when(s.isNull(), F.lit(None).cast("array<string>"))
+        .when(~s.rlike(pattern), F.array(s))
+        .when(stripped == "", empty)
+        .otherwise(F.split(stripped, pattern, -1))
     )
-    return F.when(s.isNull(), F.lit(None).cast("array<string>")).when(
-        ~s.rlike(pattern), F.array(s)
-    ).otherwise(kept)
 
 
 @lru_cache(maxsize=1)

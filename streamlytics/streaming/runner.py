@@ -70,6 +70,19 @@ def append_files(
     return trigger(writer, processing_time).start()
 
 
+def append_to_table(
+    df: DataFrame, name: str, location: str, checkpoint: str, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append a stream to the named parquet table ``name`` stored at
+    ``location`` (declared if it does not exist yet), exactly once."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    df.sparkSession.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'"
+    )
+    writer = df.writeStream.option("checkpointLocation", checkpoint)
+    return trigger(writer, processing_time).toTable(name)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<n>``, replacing any
     earlier attempt of the same batch."""
