@@ -39,6 +39,7 @@ def finite_number(c: Column) -> Column:
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
+
 def check_reading_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Split each line at every comma (no quoting, no trimming of id or ts) and
     type fields 0-2; extra fields are ignored.
@@ -48,21 +49,24 @@ def check_reading_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     a 64-bit integer) or ``bad_temperature`` (field 2, trimmed of characters at
     or below U+0020, not a finite number).
     """
-    parts = F.split(F.col(line), ",", -1)
-    ts = integer_field(F.get(parts, 1))
-    temperature = finite_number(F.regexp_replace(F.get(parts, 2), CONTROL_EDGES, ""))
-    reason = (
-        F.when(F.size(parts) < 3, F.lit(REASON_FIELDS))
-        .when(ts.isNull(), F.lit(REASON_TS))
-        .when(temperature.isNull(), F.lit(REASON_TEMPERATURE))
-    )
-    return lines.select(
+    # Each expensive step is its own projection, so every regex runs once per line.
+    split = lines.select("*", F.split(F.col(line), ",", -1).alias("_parts"))
+    fields = split.select(
         "*",
-        F.get(parts, 0).alias("id"),
-        ts.alias("ts"),
-        temperature.alias("temperature"),
-        reason.alias("reason"),
+        F.get("_parts", 0).alias("id"),
+        F.get("_parts", 1).alias("_f1"),
+        F.regexp_replace(F.get("_parts", 2), CONTROL_EDGES, "").alias("_f2"),
+        F.size("_parts").alias("_n"),
+    )
+    typed = fields.select(
+        "*", integer_field(F.col("_f1")).alias("ts"), finite_number(F.col("_f2")).alias("temperature")
+    )
+    reason = (
+        F.when(F.col("_n") < 3, F.lit(REASON_FIELDS))
+        .when(F.col("ts").isNull(), F.lit(REASON_TS))
+        .when(F.col("temperature").isNull(), F.lit(REASON_TEMPERATURE))
     )
+    return typed.select("*", reason.alias("reason")).drop("_parts", "_f1", "_f2", "_n")
 
 
 def valid_readings(checked: DataFrame) -> DataFrame:
