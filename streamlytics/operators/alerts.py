@@ -62,6 +62,78 @@ def previous_value_text(
 _FIRE = T.StructType([T.StructField("armed_seq", T.LongType()), T.StructField("fire_ts", T.LongType())])
 
 
+_ARM = T.StructType([T.StructField("t", T.LongType()), T.StructField("s", T.LongType())])
+
+
+def _time_ordered_arms(
+    rises: DataFrame, key: str, interval: int, bucket_s: int
+) -> DataFrame:
+    """Timer armings of each segment when rows come in (ts, seq) order.
+
+    ``rises``: one row per key, segment and rise second (``ts``) with the
+    first rising ``seq`` of that second. Within a segment nothing cancels, so
+    the next timer is armed by the first rise at or after the previous due
+    time: a chain with steps of at least ``interval`` seconds. The chain is
+    folded per hour-long bucket for each of the ``interval`` possible
+    carried-in due times, and the buckets of a segment are then linked in
+    order on a table of one row per bucket. Every group is bounded by
+    ``bucket_s`` seconds or by the segment's span in buckets, never by rows.
+    """
+    width = max(bucket_s, interval)
+    b = rises.withColumn("_b", F.floor(F.col("ts") / width).cast("bigint"))
+    per = b.groupBy(key, "_seg", "_b").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("ts").alias("t"), F.col("arm_seq").alias("s"))))
+        .alias("_r")
+    )
+    start = F.col("_b") * width
+
+    def chain_from(e):
+        init = F.struct((start + e).alias("due"), F.array().cast(T.ArrayType(_ARM)).alias("arms"))
+
+        def step(acc, r):
+            hit = r["t"] >= acc["due"]
+            return F.struct(
+                F.when(hit, r["t"] + F.lit(interval)).otherwise(acc["due"]).alias("due"),
+                F.when(hit, F.array_append(acc["arms"], r)).otherwise(acc["arms"]).alias("arms"),
+            )
+
+        return F.aggregate("_r", init, step)
+
+    per = per.withColumn("_chains", F.transform(F.sequence(F.lit(0), F.lit(interval - 1)), chain_from))
+    per = per.withColumn(
+        "_exits",
+        F.transform(
+            "_chains",
+            lambda c: F.greatest(F.lit(0), F.least(F.lit(interval - 1), c["due"] - (start + width))).cast("int"),
+        ),
+    )
+    link_type = T.ArrayType(T.StructType([T.StructField("b", T.LongType()), T.StructField("e", T.IntegerType())]))
+    linked = per.groupBy(key, "_seg").agg(
+        F.array_sort(F.collect_list(F.struct("_b", "_exits"))).alias("_bs")
+    )
+    init = F.struct(
+        F.lit(None).cast("bigint").alias("pb"),
+        F.lit(None).cast("array<int>").alias("px"),
+        F.lit(0).alias("pe"),
+        F.array().cast(link_type).alias("out"),
+    )
+
+    def link(acc, x):
+        follows = acc["pb"].isNotNull() & (x["_b"] == acc["pb"] + 1)
+        e = F.when(follows, F.element_at(acc["px"], acc["pe"] + 1)).otherwise(F.lit(0))
+        return F.struct(
+            x["_b"].alias("pb"), x["_exits"].alias("px"), e.alias("pe"),
+            F.array_append(acc["out"], F.struct(x["_b"].alias("b"), e.alias("e"))).alias("out"),
+        )
+
+    entries = linked.select(key, "_seg", F.explode(F.aggregate("_bs", init, link, lambda a: a["out"])).alias("_x"))
+    entries = entries.select(key, "_seg", F.col("_x.b").alias("_b"), F.col("_x.e").alias("_e"))
+    arms = per.join(entries, [key, "_seg", "_b"]).select(
+        key, "_seg", F.explode(F.element_at("_chains", F.col("_e") + 1)["arms"]).alias("_a")
+    )
+    return arms.select(key, "_seg", F.col("_a.t").alias("arm_ts"), F.col("_a.s").alias("arm_seq"))
+
+
 def rising_alerts(
     readings: DataFrame,
     interval: int = 10,
@@ -69,6 +141,7 @@ def rising_alerts(
     key: str = "id",
     value: str = "temperature",
     slice_rows: int = DEFAULT_SLICE_ROWS,
+    bucket_s: int = 3600,
 ) -> DataFrame:
     """Sustained-rise alerts on the event clock: ``id, fire_ts, armed_seq, message``.
 
@@ -79,10 +152,11 @@ def rising_alerts(
     end of input pending timers fire.
 
     Falls split each key's rows into *segments*: after a fall no timer is
-    pending, so segments are independent. Within a segment the arming chain
-    is folded in order by a JVM-side ``aggregate``; a segment's last timer
-    fires unless the fall that ends the segment comes before it is due.
-
+    pending, so segments are independent, and every timer of a segment but
+    the last fires. The last fires unless the fall that ends the segment comes
+    before it is due. In (ts, seq) order the armings form a chain in time,
+    computed per bucket of ``bucket_s`` seconds (see :func:`_time_ordered_arms`);
+    in any other order each segment's rows are folded by a JVM-side ``aggregate``.
     """
     order = list(order)
     cols = list(dict.fromkeys([*order, "ts", "seq"]))
@@ -96,6 +170,22 @@ def rising_alerts(
     segs = running(
         classified, [key], order, {"_seg": ("count", F.when(F.col("_fall"), F.lit(1)))}, slice_rows
     )
+    head, mid, tail = RISE_MESSAGE_PARTS
+    message = F.concat(F.lit(head), F.col(key), F.lit(f"{mid}{interval}{tail}")).alias("message")
+    if order == ["ts", "seq"]:
+        # A fall opens the next segment and closes the one before it.
+        falls = segs.where(F.col("_fall")).select(
+            key, (F.col("_seg") - 1).alias("_seg"), F.col("ts").alias("_fall_ts")
+        )
+        rises = segs.where(F.col("_rise")).groupBy(key, "_seg", "ts").agg(F.min("seq").alias("arm_seq"))
+        arms = _time_ordered_arms(rises, key, interval, bucket_s)
+        last = arms.groupBy(key, "_seg").agg(F.max("arm_ts").alias("_last"))
+        due = F.col("arm_ts") + F.lit(interval)
+        fired = (
+            arms.join(last, [key, "_seg"]).join(falls, [key, "_seg"], "left")
+            .where((F.col("arm_ts") < F.col("_last")) | F.col("_fall_ts").isNull() | (F.col("_fall_ts") >= due))
+        )
+        return fired.select(key, due.alias("fire_ts"), F.col("arm_seq").alias("armed_seq"), message)
     step = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                     F.col("ts").alias("ts"), F.col("seq").alias("seq"), F.col("_rise").alias("rise"))
     grouped = segs.groupBy(key, "_seg").agg(
@@ -132,10 +222,6 @@ def rising_alerts(
             acc["armed"].alias("armed_seq"), acc["due"].alias("fire_ts")))).otherwise(acc["fires"])
 
     fires = grouped.select(key, F.explode(F.aggregate("_steps", init, merge, finish)).alias("_f"))
-    head, mid, tail = RISE_MESSAGE_PARTS
     return fires.select(
-        key,
-        F.col("_f.fire_ts").alias("fire_ts"),
-        F.col("_f.armed_seq").alias("armed_seq"),
-        F.concat(F.lit(head), F.col(key), F.lit(f"{mid}{interval}{tail}")).alias("message"),
+        key, F.col("_f.fire_ts").alias("fire_ts"), F.col("_f.armed_seq").alias("armed_seq"), message
     )

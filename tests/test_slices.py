@@ -68,3 +68,12 @@ def test_user_reducer_sliced(spark, data_dir):
     expected = rolling.rolling_min_reduce(df).collect()
     assert diff(whole, expected) == ""
     assert diff(sliced, expected) == ""
+
+
+@pytest.mark.parametrize("bucket_s", [10, 25, 600])
+def test_rise_chains_do_not_depend_on_bucket_size(spark, data_dir, bucket_s):
+    df = batch.sensor_readings(spark, os.path.join(data_dir, "sf0.01"))
+    whole = alerts.rising_alerts(df).collect()
+    small = alerts.rising_alerts(df, bucket_s=bucket_s, slice_rows=SMALL * 50).collect()
+    assert len(whole) > 0
+    assert diff(small, whole) == ""
