@@ -90,11 +90,3 @@ def encode_readings(decoded: DataFrame) -> DataFrame:
     """One CSV record per reading, keyed by the source ``partition, offset``;
     decoding its ``value`` gives the row back."""
     return decoded.select("partition", "offset", encoded_value().alias("value"))
-
-
-def as_topic_records(df: DataFrame, value: str = "value", key: str | None = None) -> DataFrame:
-    """Shape rows for a topic writer: binary ``key`` and ``value`` columns."""
-    cols = [F.col(value).cast("binary").alias("value")]
-    if key is not None:
-        cols.append(F.col(key).cast("string").cast("binary").alias("key"))
-    return df.select(*cols)

@@ -1,4 +1,4 @@
-"""Streaming jobs: line ingestion, routing, per-key state, keyed tables and topics.
+"""Streaming jobs: line ingestion, per-key state, keyed tables and topics.
 
 Every job takes a streaming DataFrame (for example from
 :func:`streamlytics.streaming.runner.read_parquet_stream`) plus output and
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.functions.numeric import exact
-from streamlytics.operators import routing
 from streamlytics.operators.alerts import RISE_MESSAGE_PARTS
 from streamlytics.sources import lines as line_checks
 from streamlytics.sources import topic
@@ -35,10 +34,6 @@ ORDER_FEED_SCHEMA = (
 TOPIC_SCHEMA = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
 TEXT_LINES_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
 
-READINGS = "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE"
-QUARANTINE = "seq BIGINT, file_name STRING, line STRING, reason STRING"
-
-
 def stream_readings(feed: DataFrame) -> DataFrame:
     """Readings of a feed stream: id, ts and temperature present."""
     return feed.where(
@@ -125,18 +120,6 @@ def guarded_lines(
     return trigger(writer, processing_time).start()
 
 
-def route_readings(
-    readings: DataFrame, path: str, checkpoint: str, threshold: float = 30.0,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Main output (whole readings above ``threshold``) and side output
-    (temperature only) written from one scan, as ``output=main`` and
-    ``output=side`` folders under ``path``."""
-    routed = routing.route_threshold(readings, threshold)
-    return append_files(routed, path, checkpoint, partition_by=["output"],
-                        processing_time=processing_time)
-
-
 # --- per-key state ---------------------------------------------------------
 
 def jump_alerts_stream(
@@ -371,13 +354,6 @@ def with_time_attributes(readings: DataFrame, view: str | None = None, delay: st
     return timed
 
 
-def register_files_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register the parquet files a streaming file sink wrote under ``path`` as
-    table ``name`` (only committed files are read) and return it."""
-    spark.read.parquet(path).createOrReplaceTempView(name)
-    return spark.table(name)
-
-
 def encode_topic_stream(records: DataFrame) -> DataFrame:
     """Valid records decoded and encoded back to CSV: ``partition, offset, key, value``."""
     decoded = topic.decode_readings(records)

@@ -193,3 +193,40 @@ def test_mean_function(spark, sample):
         f"SELECT id, {py}(temperature) AS m FROM sample_readings GROUP BY id").collect()}
     assert got["sensor_1"] == 32.92
     assert F is not None
+
+
+def test_column_forms_agree_with_sql_functions(spark):
+    from streamlytics.functions import text
+
+    # Made-up ids, including empty, separators only, emoji and NULL.
+    ids = ["sensor_1", "a__b__", "_a", "__", "", "a😀", "类别A", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "seq bigint, id string")
+    rows = df.select("id", text.string_hash("id").alias("h"), text.java_split("id").alias("toks"),
+                     text.utf16_length("id").alias("n")).collect()
+    got = {r.id: r for r in rows}
+    for v in ids:
+        if v is None:
+            assert got[None].h is None and got[None].toks is None
+            continue
+        assert got[v].h == sqlfn.java_string_hash(v)
+        assert got[v].n == len(v.encode("utf-16-be")) // 2
+    assert got["a__b__"].toks == ["a", "", "b"] and got["_a"].toks == ["", "a"]
+    assert got["__"].toks == [] and got[""].toks == [""]
+
+
+def test_topic_records(spark):
+    from streamlytics.sources import topic
+
+    # Made-up topic records: valid, quoted, out of range, tombstone, junk bytes.
+    values = [b"7,1780000000,21.5", b'"8","1780000001","3.0"', b"9,1780000002", b"2147483648,1,1.0",
+              b"x7,1,1.0", None, b"\xff\xfe,1,2.0", b"5,1,NaN", b"5,,1.0", b"6,9223372036854775807,1e2,extra"]
+    rows = [("sensor-readings", 0, i, None, None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                     "key binary, value binary")
+    ok = {r.offset: (r.id, r.timestamp, r.tempture) for r in topic.decode_readings(df).collect()}
+    assert ok == {0: (7, 1780000000, 21.5), 1: (8, 1780000001, 3.0)}
+    bad = {r.offset: r.reason for r in topic.quarantined_records(df).collect()}
+    assert set(bad) == set(range(2, len(values)))
+    assert bad[5] == "tombstone" and bad[6] == "not_utf8" and bad[3] == "bad_id"
+    encoded = {r.offset: r.value for r in topic.encode_readings(topic.decode_readings(df)).collect()}
+    assert encoded == {0: "7,1780000000,21.5", 1: "8,1780000001,3.0"}

@@ -64,7 +64,7 @@ def test_event_time_watermark_sliced(spark, data_dir):
 def test_user_reducer_sliced(spark, data_dir):
     df = batch.sensor_readings(spark, os.path.join(data_dir, "sf0.001"))
     whole = rolling.reduce_per_key(df, rolling.min_reducer).collect()
-    sliced = rolling.reduce_per_key(df, rolling.min_reducer, slice_rows=SMALL).collect()
+    sliced = rolling.reduce_per_key(df, rolling.min_reducer, slice_rows=SMALL, associative=True).collect()
     expected = rolling.rolling_min_reduce(df).collect()
     assert diff(whole, expected) == ""
     assert diff(sliced, expected) == ""
