@@ -177,8 +177,26 @@ def rising_alerts(
         falls = segs.where(F.col("_fall")).select(
             key, (F.col("_seg") - 1).alias("_seg"), F.col("ts").alias("_fall_ts")
         )
-        rises = segs.where(F.col("_rise")).groupBy(key, "_seg", "ts").agg(F.min("seq").alias("arm_seq"))
-        arms = _time_ordered_arms(rises, key, interval, bucket_s)
+        # One row per rise second: the chain only depends on those. Checkpointed
+        # under spark.checkpoint.dir because two branches read it.
+        rises = (
+            segs.where(F.col("_rise")).groupBy(key, "_seg", "ts").agg(F.min("seq").alias("arm_seq"))
+            .checkpoint()
+        )
+        # Most segments rise for less than one interval: their only timer is
+        # armed by the first rise. Only longer segments need the chain.
+        spans = rises.groupBy(key, "_seg").agg(
+            F.min("ts").alias("_first"), F.max("ts").alias("_top"),
+            F.min_by("arm_seq", "ts").alias("_first_seq"),
+        )
+        short = spans.where(F.col("_top") < F.col("_first") + interval).select(
+            key, "_seg", F.col("_first").alias("arm_ts"), F.col("_first_seq").alias("arm_seq")
+        )
+        long_segs = spans.where(F.col("_top") >= F.col("_first") + interval).select(key, "_seg")
+        chained = _time_ordered_arms(
+            rises.join(long_segs, [key, "_seg"], "left_semi"), key, interval, bucket_s
+        )
+        arms = short.unionByName(chained)
         last = arms.groupBy(key, "_seg").agg(F.max("arm_ts").alias("_last"))
         due = F.col("arm_ts") + F.lit(interval)
         fired = (
