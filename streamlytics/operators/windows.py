@@ -57,3 +57,17 @@ def moving_count_mean(
         F.count(F.col(value)).over(frame).alias("n"),
         mean_of(value, frame).alias("mean"),
     ).where(~F.col(HALO)).drop(HALO)
+
+
+def moving_count_mean_watermarked(
+    readings: DataFrame, rows: int = 3, delay_s: int = 2, slice_rows: int = DEFAULT_SLICE_ROWS,
+) -> DataFrame:
+    """:func:`moving_count_mean` over the readings an event-time-ordered stream
+    keeps under a ``delay_s`` watermark (see
+    :func:`streamlytics.operators.lateness.kept_under_watermark`): the batch
+    result of the streaming over-window."""
+    from streamlytics.operators.lateness import kept_under_watermark
+
+    kept = kept_under_watermark(readings.select("seq", "id", "ts", "temperature"), delay_s,
+                                slice_rows=slice_rows)
+    return moving_count_mean(kept, rows, slice_rows=slice_rows)

@@ -396,3 +396,9 @@ def rising_alerts_in_arrival_order(spark: SparkSession, folder: str) -> DataFram
     return alerts.rising_alerts(sensor_readings(spark, folder), order=("seq",)).select(
         "armed_seq", "id", "fire_ts", "message"
     )
+
+
+def moving_count_mean_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Over-window count and mean over the readings kept under a 2 s watermark,
+    in event-time order: what the streaming over-window emits, as a table job."""
+    return windows.moving_count_mean_watermarked(sensor_readings(spark, folder))

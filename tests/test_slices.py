@@ -32,6 +32,7 @@ OPERATORS = {
     "previous_value_text": alerts.previous_value_text,
     "rising_alerts": alerts.rising_alerts,
     "moving_count_mean": windows.moving_count_mean,
+    "moving_count_mean_watermarked": windows.moving_count_mean_watermarked,
     "lateness_classes": lateness.lateness_classes,
     "window_reduce_with_lateness": lateness.window_reduce_with_lateness,
     "late_rows": lateness.late_rows,
