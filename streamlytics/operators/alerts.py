@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlytics.functions.text import double_text
-from streamlytics.operators.slices import DEFAULT_SLICE_ROWS, previous_values, running
+from streamlytics.operators.slices import (
+    DEFAULT_SLICE_ROWS,
+    HEAVY,
+    SLICE,
+    add_slices,
+    previous_values,
+    running,
+)
 
 # Marker emitted in place of the id on a sensor's first reading ("first time").
 FIRST_MARKER = "第一次"
@@ -160,15 +167,18 @@ def rising_alerts(
     """
     order = list(order)
     cols = list(dict.fromkeys([*order, "ts", "seq"]))
-    p = previous_values(readings.select(key, value, *cols), [key], order, [value], slice_rows)
+    # Both ordered passes share one slicing of each key's rows.
+    base, heavy = add_slices(readings.select(key, value, *cols), [key], order[0], slice_rows)
+    p = previous_values(base, [key], order, [value], slice_rows, presliced=heavy, keep_slices=True)
     prev = F.coalesce(F.col(f"prev_{value}"), F.lit(0.0))
     classified = p.select(
-        key, *cols,
+        key, *cols, SLICE, HEAVY,
         (F.col(value) > prev).alias("_rise"),
         (F.col(value) < prev).alias("_fall"),
     )
     segs = running(
-        classified, [key], order, {"_seg": ("count", F.when(F.col("_fall"), F.lit(1)))}, slice_rows
+        classified, [key], order, {"_seg": ("count", F.when(F.col("_fall"), F.lit(1)))}, slice_rows,
+        presliced=heavy,
     )
     head, mid, tail = RISE_MESSAGE_PARTS
     message = F.concat(F.lit(head), F.col(key), F.lit(f"{mid}{interval}{tail}")).alias("message")

@@ -93,6 +93,14 @@ def add_slices(
     return sliced, True
 
 
+def _slices(
+    df: DataFrame, keys: list[str], order: str, slice_rows: int, presliced: bool | None
+) -> tuple[DataFrame, bool]:
+    if presliced is not None:
+        return df, presliced
+    return add_slices(df, keys, order, slice_rows)
+
+
 def _carry_join(out: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
     # One row per heavy slice: bounded by the slice sizing, so broadcast.
     return out.join(F.broadcast(carry), [*keys, SLICE], "left")
@@ -105,6 +113,8 @@ def running(
     specs: dict[str, tuple[str, Column]],
     slice_rows: int = DEFAULT_SLICE_ROWS,
     exclusive: bool = False,
+    presliced: bool | None = None,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Running aggregates per key in ``order``.
 
@@ -112,9 +122,13 @@ def running(
     ``sum``, ``count``, ``min``, ``max``. With ``exclusive`` the current row is
     left out (NULL on a key's first row, or 0 for counts). ``keys`` may be
     empty for a global running value, still computed in parallel slices.
+
+    ``presliced`` (whether any key is heavy) says ``df`` already carries the
+    slice columns of an earlier step on the same keys and order, so they are
+    reused instead of counted again; ``keep_slices`` keeps them for the next.
     """
     order = [order] if isinstance(order, str) else list(order)
-    sliced, sliced_any = add_slices(df, keys, order[0], slice_rows)
+    sliced, sliced_any = _slices(df, keys, order[0], slice_rows, presliced)
     upto = 0 if not exclusive else -1
     w = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     cols = [_AGG[kind](c).over(w).alias(name) for name, (kind, c) in specs.items()]
@@ -142,7 +156,7 @@ def running(
         for name, (kind, _) in specs.items():
             if kind == "count":
                 out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
-    return out.drop(SLICE, HEAVY)
+    return out if keep_slices else out.drop(SLICE, HEAVY)
 
 
 def previous_values(
@@ -152,11 +166,14 @@ def previous_values(
     cols: list[str],
     slice_rows: int = DEFAULT_SLICE_ROWS,
     prefix: str = "prev_",
+    presliced: bool | None = None,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` (the key's previous row's value in ``order``) and
-    ``has_prev`` (False on the key's first row)."""
+    ``has_prev`` (False on the key's first row). ``presliced`` and
+    ``keep_slices`` are as for :func:`running`."""
     order = [order] if isinstance(order, str) else list(order)
-    sliced, sliced_any = add_slices(df, keys, order[0], slice_rows)
+    sliced, sliced_any = _slices(df, keys, order[0], slice_rows, presliced)
     w = Window.partitionBy(*keys, SLICE).orderBy(*order)
     out = sliced.select(
         "*",
@@ -176,7 +193,7 @@ def previous_values(
                 prefix + c, F.when(first, F.col("_carry")[c]).otherwise(F.col(prefix + c))
             )
         out = out.withColumn("has_prev", F.col("has_prev") | F.col("_carry").isNotNull()).drop("_carry")
-    return out.drop(SLICE, HEAVY)
+    return out if keep_slices else out.drop(SLICE, HEAVY)
 
 
 HALO = "_halo"

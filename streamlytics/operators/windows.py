@@ -68,6 +68,8 @@ def moving_count_mean_watermarked(
     result of the streaming over-window."""
     from streamlytics.operators.lateness import kept_under_watermark
 
+    # The kept rows feed a counting pass and the window pass; a reliable
+    # checkpoint (under spark.checkpoint.dir) computes them once.
     kept = kept_under_watermark(readings.select("seq", "id", "ts", "temperature"), delay_s,
-                                slice_rows=slice_rows)
+                                slice_rows=slice_rows).checkpoint()
     return moving_count_mean(kept, rows, slice_rows=slice_rows)
