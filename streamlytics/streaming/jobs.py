@@ -34,6 +34,7 @@ ORDER_FEED_SCHEMA = (
 TOPIC_SCHEMA = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
 TEXT_LINES_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
 
+
 def stream_readings(feed: DataFrame) -> DataFrame:
     """Readings of a feed stream: id, ts and temperature present."""
     return feed.where(
