@@ -194,6 +194,21 @@ def rising_alerts_stream(readings: DataFrame, interval: int = 10) -> DataFrame:
     return fired.select("armed_seq", "id", "fire_ts", rise_message(interval).alias("message"))
 
 
+def rising_alerts_wall_clock(readings: DataFrame, interval_s: int = 10) -> DataFrame:
+    """Sustained-rise alerts on the wall clock: ``id, fire_at, message``, from
+    processing-time timers in the state store. Unlike the event-clock job the
+    result depends on arrival timing, so it suits live monitoring, not replay."""
+    use_rocksdb(readings.sparkSession)
+    fired = readings.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=processors.WallClockRiseProcessor(interval_s * 1000),
+        outputStructType="id string, fire_ms long",
+        outputMode="Append",
+        timeMode="ProcessingTime",
+    )
+    return fired.select("id", F.timestamp_millis("fire_ms").alias("fire_at"),
+                        rise_message(interval_s).alias("message"))
+
+
 def pending_rises(spark: SparkSession, checkpoint: str, interval: int = 10) -> DataFrame:
     """Timers still pending in a rise query's state: they fire at end of input."""
     state = spark.read.format("statestore").option("stateVarName", "timer").load(checkpoint)

@@ -134,3 +134,26 @@ def test_quarantine_partitions_lines(spark):
     bad = {r.seq for r in lines.quarantined_lines(checked).collect()}
     assert ok | bad == set(range(len(texts))) and not ok & bad
     assert ok == {0, 4, 5}
+
+
+def test_wall_clock_rise_timer_fires(spark):
+    import time
+
+    root = folder(spark, "wall")
+    rows = [(0, "w", 100, 1.0, None), (1, "w", 101, 2.0, None), (2, "v", 100, -1.0, None)]
+    spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(f"{root}/landing")
+    src = read_parquet_stream(spark, f"{root}/landing", SCHEMA)
+    query = append_files(jobs.rising_alerts_wall_clock(jobs.stream_readings(src), interval_s=1),
+                         f"{root}/out", f"{root}/ck", processing_time="1 second")
+    try:
+        deadline = time.time() + 60
+        fired = []
+        while time.time() < deadline and not fired:
+            time.sleep(2)
+            try:
+                fired = spark.read.parquet(f"{root}/out").collect()
+            except Exception:
+                fired = []
+        assert [r.id for r in fired] == ["w"]
+    finally:
+        query.stop()
