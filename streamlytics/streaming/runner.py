@@ -12,6 +12,7 @@ Sinks are exactly-once across failures and restarts from the checkpoint:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,8 +58,13 @@ def trigger(writer: DataStreamWriter, processing_time: str | None = None) -> Dat
 def append_files(
     df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     partition_by: list[str] | None = None, processing_time: str | None = None,
+    label: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream to files under ``path`` through the exactly-once file sink."""
+    """Append a stream to files under ``path`` through the exactly-once file
+    sink: each row of an insert-only result is written once. ``label`` adds a
+    constant ``label`` column naming the output the rows belong to."""
+    if label is not None:
+        df = df.withColumn("label", F.lit(label))
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
