@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlytics.functions.text import double_text
+from streamlytics.session import cut_lineage
 from streamlytics.operators.slices import (
     DEFAULT_SLICE_ROWS,
     HEAVY,
@@ -189,9 +190,8 @@ def rising_alerts(
         )
         # One row per rise second: the chain only depends on those. Checkpointed
         # under spark.checkpoint.dir because two branches read it.
-        rises = (
+        rises = cut_lineage(
             segs.where(F.col("_rise")).groupBy(key, "_seg", "ts").agg(F.min("seq").alias("arm_seq"))
-            .checkpoint()
         )
         # Most segments rise for less than one interval: their only timer is
         # armed by the first rise. Only longer segments need the chain.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions.numeric import mean_of
 from streamlytics.operators.slices import DEFAULT_SLICE_ROWS, HALO, with_lookback
+from streamlytics.session import cut_lineage
 
 
 def window_end(ts: str = "ts", size: int = 10) -> Column:
@@ -70,6 +71,6 @@ def moving_count_mean_watermarked(
 
     # The kept rows feed a counting pass and the window pass; a reliable
     # checkpoint (under spark.checkpoint.dir) computes them once.
-    kept = kept_under_watermark(readings.select("seq", "id", "ts", "temperature"), delay_s,
-                                slice_rows=slice_rows).checkpoint()
+    kept = cut_lineage(kept_under_watermark(readings.select("seq", "id", "ts", "temperature"),
+                                            delay_s, slice_rows=slice_rows))
     return moving_count_mean(kept, rows, slice_rows=slice_rows)

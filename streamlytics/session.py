@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, published tables and lineage cuts live below it, so
-    that every executor (and a restarted driver) sees the same files.
+    that every executor (and a restarted driver) sees the same files. A
+    single-machine session (``local`` master) without one gets a fresh
+    temporary folder; anywhere else the setting is required.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamlytics-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -28,6 +33,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/streamlytics/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` under the checkpoint root and return it with its
+    lineage cut: later passes read the files instead of recomputing, and a
+    lost executor does not replay the whole chain."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
