@@ -41,7 +41,9 @@ def _name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 
 
-def _light(df: DataFrame) -> DataFrame:
+def single_slice(df: DataFrame) -> DataFrame:
+    """``df`` as one slice per key: for inputs already bounded in size, such as
+    a micro-batch, pass it with ``presliced=False`` to skip the row count."""
     return df.withColumn(SLICE, F.lit(0).cast("bigint")).withColumn(HEAVY, F.lit(False))
 
 
@@ -58,7 +60,7 @@ def add_slices(
             F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
         ).first()
         if stats is None or stats["n"] <= slice_rows or stats["lo"] is None:
-            return _light(df), False
+            return single_slice(df), False
         lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
         width = max(1, -(-(hi - lo + 1) // -(-n // slice_rows)))
         sliced = df.withColumn(SLICE, F.expr(f"CAST(({_name(order)} - {lo}) DIV {width} AS BIGINT)"))
@@ -69,7 +71,7 @@ def add_slices(
     )
     heavy_rows = counts.where(F.col("_n") > slice_rows).limit(MAX_HEAVY_KEYS + 1).collect()
     if not heavy_rows:
-        return _light(df), False
+        return single_slice(df), False
     if len(heavy_rows) > MAX_HEAVY_KEYS:
         raise ValueError(f"more than {MAX_HEAVY_KEYS} keys exceed {slice_rows} rows; raise slice_rows")
     spark = df.sparkSession
