@@ -157,3 +157,24 @@ def test_wall_clock_rise_timer_fires(spark):
         assert [r.id for r in fired] == ["w"]
     finally:
         query.stop()
+
+
+def test_poison_line_fails_then_quarantine_resumes_exactly_once(spark):
+    # Made-up text lines; the second chunk holds a poison line.
+    schema = jobs.TEXT_LINES_SCHEMA
+    root = folder(spark, "poison")
+    first = [(i, None, f"line {i}") for i in range(4)]
+    second = [(4, None, "mkl boom"), (5, None, "MKL fine"), (6, None, " mkl fine")]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(f"{root}/landing")
+    src = read_parquet_stream(spark, f"{root}/landing", schema)
+    finish(jobs.guarded_lines(src, "poison", f"{root}/out", f"{root}/bad", f"{root}/ck", on_error="fail"))
+    spark.createDataFrame(second, schema).write.mode("append").parquet(f"{root}/landing")
+    src = read_parquet_stream(spark, f"{root}/landing", schema)
+    with pytest.raises(Exception):
+        finish(jobs.guarded_lines(src, "poison", f"{root}/out", f"{root}/bad", f"{root}/ck", on_error="fail"))
+    # Restarting the same checkpoint in quarantine mode replays the failed batch.
+    src = read_parquet_stream(spark, f"{root}/landing", schema)
+    finish(jobs.guarded_lines(src, "poison", f"{root}/out", f"{root}/bad", f"{root}/ck"))
+    out = sorted(r.seq for r in read_batches(spark, f"{root}/out").collect())
+    bad = [r.seq for r in read_batches(spark, f"{root}/bad").collect()]
+    assert out == [0, 1, 2, 3, 5, 6] and bad == [4]
