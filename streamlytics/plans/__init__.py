@@ -1,0 +1 @@
+"""Ready-made jobs over a folder of tables, and SQL statements of their results."""

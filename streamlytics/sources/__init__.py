@@ -1,0 +1 @@
+"""Reading tables; parsing landed lines and topic records; text file sinks and scans."""
