@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlytics.llm.packing import pack_documents
+from streamlytics.llm.quality import fit_quality, score_quality
 from streamlytics.llm.token_count import count_tokens
 from streamlytics.session import table_path
 
@@ -23,6 +25,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether the checksum of the id as text leaves ``fold`` when divided by ``folds``."""
+    return F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)) == fold
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 4,096 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -31,3 +38,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it passes 4,096 tokens."""
     return count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned without one fold in four of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    weights = fit_quality(docs, labels.where(~held_out))
+    return score_quality(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
