@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlytics.llm.language_id import fit_languages, predict_languages
 from streamlytics.llm.packing import pack_documents
 from streamlytics.llm.quality import fit_quality, score_quality
 from streamlytics.llm.token_count import count_tokens
@@ -48,3 +49,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned without one fold in three of them."""
+    docs = table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    model = fit_languages(docs.where(~held_out))
+    return predict_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
