@@ -15,6 +15,7 @@ from streamlytics.llm.language_id import fit_languages, predict_languages
 from streamlytics.llm.packing import pack_documents
 from streamlytics.llm.quality import fit_quality, score_quality
 from streamlytics.llm.token_count import count_tokens
+from streamlytics.llm.topk_index import top_k, whole_numbers
 from streamlytics.session import table_path
 
 
@@ -58,3 +59,10 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out))
     return predict_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    rows = table(spark, folder, "embeddings")
+    vectors = rows.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 100 == 0, 10)
