@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlytics.llm.language_id import fit_languages, predict_languages
+from streamlytics.llm.mixing import mix_documents
 from streamlytics.llm.packing import pack_documents
 from streamlytics.llm.quality import fit_quality, score_quality
 from streamlytics.llm.token_count import count_tokens
 from streamlytics.llm.topk_index import top_k, whole_numbers
-from streamlytics.session import table_path
+from streamlytics.llm.warc import read_archive, write_archive
+from streamlytics.session import run_folder, table_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,3 +68,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     rows = table(spark, folder, "embeddings")
     vectors = rows.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
     return top_k(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back: sizes, digests and revisits."""
+    archive = run_folder(spark, "archive")
+    write_archive(table(spark, folder, "pages"), archive)
+    return read_archive(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take each document so that small sources gain weight."""
+    return mix_documents(table(spark, folder, "documents"))
