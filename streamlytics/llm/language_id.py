@@ -150,6 +150,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, *keep: Column) -> D
                  pa.array([f[1] for f in found], pa.float64())],
                 [*batch.schema.names[:-1], "lang_pred", "score"])
 
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), *keep, docs["text"])
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), *keep,
+                       docs["text"].alias("_read"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
     return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double")

@@ -122,6 +122,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, *keep: Column) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array(scores, pa.float64())], [*batch.schema.names[:-1], "score"])
 
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), *keep, docs["text"])
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), *keep,
+                       docs["text"].alias("_read"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
     return rows.mapInArrow(score, f"{schema}, score double")

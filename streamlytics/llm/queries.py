@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlytics.llm.jaccard_join import near_duplicates
 from streamlytics.llm.language_id import fit_languages, predict_languages
 from streamlytics.llm.mixing import mix_documents
 from streamlytics.llm.packing import pack_documents
@@ -81,3 +82,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often to take each document so that small sources gain weight."""
     return mix_documents(table(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under a shingle similarity of 0.75 or more."""
+    return near_duplicates(table(spark, folder, "documents"))
