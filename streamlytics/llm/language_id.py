@@ -104,13 +104,17 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 500,
     """
     rows = docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
     common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    names = [row["lang"] for row in common.collect()]
+    sizes = {row["lang"]: row["count"] for row in common.collect()}
+    # About twice the sample passes the hash; the exact number is cut from that.
+    one_in = F.create_map(*[F.lit(x) for name, size in sizes.items()
+                            for x in (name, max(1, size // (2 * texts_per_language)))])
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        rows.where(F.col("lang").isin(names)).select("doc_id", "lang")
+        rows.where(F.col("lang").isin(list(sizes))).select("doc_id", "lang")
+        .where(F.pmod(F.hash("doc_id"), one_in[F.col("lang")]) == 0)
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= texts_per_language).select("doc_id", "lang").distinct()
-    )
+    ) if sizes else rows.select("doc_id", "lang").limit(0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -58,12 +58,14 @@ def fit_quality(
     learner, and the learners' weights are averaged. Without any label all
     weights are zero, and every text scores 0.5.
     """
-    sample = (
+    marked = (
         labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.col("quality").cast("double")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels).collect()
-    )
+        .agg(F.max(F.col("quality").cast("double")).alias("label")))
+    # About twice the sample passes the hash; the exact number is cut from that.
+    one_in = max(1, marked.count() // (2 * most_labels))
+    sample = (marked.where(F.pmod(F.hash("doc_id"), F.lit(one_in)) == 0)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels).collect())
     if not sample:
         return np.zeros(BUCKETS + 1, "f4")
     learners = -(-len(sample) // ROWS_PER_LEARNER)
