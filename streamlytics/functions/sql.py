@@ -1,9 +1,8 @@
 """Functions registered for SQL: a scalar hash, a token table function and a mean.
 
-All three are SQL functions (``CREATE TEMPORARY FUNCTION ... RETURN``), so
-Catalyst inlines them: they run JVM-side inside whole-stage codegen and work
-on streams too. :func:`register_python_mean` adds a pandas aggregate for
-user code that cannot be written as SQL.
+The first two are SQL functions (``CREATE TEMPORARY FUNCTION ... RETURN``), so
+Catalyst inlines them: they run JVM-side and work on streams too. The mean is
+a pandas aggregate over partial sums and counts that the JVM has made before.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from streamlytics.functions.text import string_hash_sql
 
 HASH_FUNCTION = "myhash"
 TOKEN_FUNCTION = "split_tokens"
-MEAN_FUNCTION = "mean_of_state"
-MEAN_STATE_FUNCTION = "mean_state"
+MEAN_FUNCTION = "mean_of_states"
 
 
 def java_string_hash(s: str, factor: int = 23) -> int:
@@ -36,15 +34,14 @@ def java_string_hash(s: str, factor: int = 23) -> int:
 
 
 def register_hash_function(
-    spark: SparkSession, name: str = HASH_FUNCTION, factor: int = 23, vectorized: bool = True
+    spark: SparkSession, name: str = HASH_FUNCTION, factor: int = 23, vectorized: bool = False
 ) -> str:
     """Register ``name(s STRING) -> INT``: the JVM string hash of ``s`` times
     ``factor``, wrapped to signed 32 bits. NULL gives NULL, '' gives 0.
 
-    By default the function is a pandas UDF fed by Arrow batches that hashes
-    each distinct string of a batch once (ids repeat heavily). With
-    ``vectorized=False`` it is a pure SQL function (higher-order array
-    functions, no Python worker), slower per row on long strings.
+    The function is pure SQL (higher-order array functions, no Python worker).
+    With ``vectorized`` it is a pandas UDF fed by Arrow batches that hashes
+    each distinct string of a batch once, for long strings that repeat.
     """
     if not vectorized:
         spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
@@ -92,31 +89,37 @@ def register_token_function(spark: SparkSession, name: str = TOKEN_FUNCTION, sep
 
 
 def register_mean_function(spark: SparkSession, name: str = MEAN_FUNCTION) -> str:
-    """Register the mean as an aggregate with a ``(sum, count)`` state.
+    """Register the SQL aggregate ``name(total, n, exact_total, exact_n) -> DOUBLE``:
+    the mean of rows known by partial sums and counts.
 
-    Spark SQL has no user-defined aggregates with merge, so the state is
-    accumulated by the built-in ``sum`` and ``count`` (partially aggregated
-    map-side, hot keys included) and ``name(sum, count)`` turns the state into
-    the value. :data:`MEAN_STATE_FUNCTION` prepares the summed column exactly.
+    ``exact_total`` and ``exact_n`` cover the values that a decimal holds
+    without loss; where these are all, the mean comes from the exact sum.
+    Built-in aggregates make the partial states (see :func:`mean_query`), so
+    only a few rows of each group reach this function.
     """
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {MEAN_STATE_FUNCTION}(x DOUBLE) "
-        f"RETURNS {MEAN_DECIMAL} RETURN try_cast(x AS {MEAN_DECIMAL})"
-    )
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(total DECIMAL(30,6), n BIGINT) RETURNS DOUBLE "
-        f"RETURN CASE WHEN n = 0 THEN NULL ELSE CAST(total AS DOUBLE) / n END"
-    )
+
+    @F.pandas_udf("double")
+    def mean_of_states(total: pd.Series, n: pd.Series, exact_total: pd.Series, exact_n: pd.Series) -> float:
+        rows = int(n.sum())
+        if not rows:
+            return None
+        exact = int(exact_n.sum()) == rows
+        return float(sum(exact_total.dropna()) if exact else total.sum()) / rows
+
+    spark.udf.register(name, mean_of_states)
     return name
 
 
-def mean_sql(column: str, name: str = MEAN_FUNCTION) -> str:
-    """SQL calling the registered mean on ``column``: state by sum and count,
-    value by ``name``."""
-    state = f"{MEAN_STATE_FUNCTION}({column})"
+def mean_query(view: str, key: str, column: str, name: str = MEAN_FUNCTION, spread: str = "seq") -> str:
+    """SQL for the mean of ``column`` per ``key`` of ``view`` by the registered
+    aggregate, from up to 16 partial states per key, dealt out by ``spread``."""
+    decimal = f"try_cast({column} AS {MEAN_DECIMAL})"
+    exact = f"CASE WHEN CAST({decimal} AS DOUBLE) = {column} THEN {decimal} END"
     return (
-        f"CASE WHEN count({state}) = count({column}) THEN {name}(sum({state}), count({state})) "
-        f"ELSE avg({column}) END"
+        f"SELECT {key}, {name}(total, n, exact_total, exact_n) AS mean FROM ("
+        f"SELECT {key}, sum({column}) AS total, count({column}) AS n, "
+        f"sum({exact}) AS exact_total, count({exact}) AS exact_n "
+        f"FROM {view} GROUP BY {key}, pmod({spread}, 16)) GROUP BY {key}"
     )
 
 

@@ -43,21 +43,19 @@ def string_hash_sql(arg: str, factor: int) -> str:
     """SQL for ``(h * factor)`` wrapped to signed 32 bits, where ``h`` is the
     JVM string hash: ``h = 31 * h + u`` over the UTF-16 code units ``u``.
 
-    Units are read as 4-hex-digit groups of the UTF-16BE bytes and folded in
-    BIGINT modulo 2^32, so no step overflows; the sign is applied at the end.
+    The string is encoded once; units are read as 4-hex-digit groups of its
+    UTF-16BE bytes and folded in BIGINT modulo 2^32, so no step overflows. The
+    factor and the sign are applied at the end.
     """
-    units = (
-        f"transform(sequence(0, octet_length(encode({arg}, 'UTF-16BE')) DIV 2 - 1), "
-        f"i -> CAST(conv(substr(hex(encode({arg}, 'UTF-16BE')), 4 * i + 1, 4), 16, 10) AS BIGINT))"
-    )
-    folded = (
-        f"aggregate(CASE WHEN {arg} = '' THEN CAST(array() AS ARRAY<BIGINT>) ELSE {units} END, CAST(0 AS BIGINT), "
-        f"(h, u) -> (h * 31 + u) % 4294967296)"
-    )
-    scaled = f"pmod({folded} * {int(factor) % 4294967296}, 4294967296)"
+    scaled = f"h * {int(factor) % 4294967296} % 4294967296"
+    if factor % 4294967296 >= 1 << 31:  # the product could pass 64 bits
+        scaled = f"CAST(CAST(h AS DECIMAL(20,0)) * {int(factor) % 4294967296} % 4294967296 AS BIGINT)"
     return (
-        f"CAST(CASE WHEN {scaled} >= 2147483648 THEN {scaled} - 4294967296 "
-        f"ELSE {scaled} END AS INT)"
+        f"CASE WHEN {arg} = '' THEN 0 ELSE "
+        f"transform(array(hex(encode({arg}, 'UTF-16BE'))), x -> "
+        f"aggregate(sequence(1, length(x), 4), CAST(0 AS BIGINT), "
+        f"(h, i) -> (h * 31 + CAST(conv(substr(x, i, 4), 16, 10) AS BIGINT)) % 4294967296, "
+        f"h -> CAST(({scaled} + 2147483648) % 4294967296 - 2147483648 AS INT)))[0] END"
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions import sql as sqlfn
 from streamlytics.functions.text import double_text
-from streamlytics.operators import alerts, lateness, rolling, routing, windows
+from streamlytics.operators import alerts, lateness, reports, rolling, routing, windows
 from streamlytics.operators.slices import previous_values
 from streamlytics.session import run_folder
 from streamlytics.sources import files, lines, topic
@@ -165,13 +165,35 @@ def sensor_mean_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return rolling.mean_changelog(sensor_readings(spark, folder))
 
 
+# --- reports ---------------------------------------------------------------
+
+def sensor_status_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per sensor: latest reading, lowest and mean temperature, alert counts."""
+    return reports.sensor_status(sensor_readings(spark, folder))
+
+
+def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of event time in which a sensor fell silent for more than a minute."""
+    return reports.sensor_outages(sensor_feed(spark, folder))
+
+
+def order_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far redelivered orders inflate each category's live total."""
+    return reports.redelivery_audit(read_table(spark, folder, "order_feed"))
+
+
+def landing_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: parsed and failed lines, and how late its readings are."""
+    return reports.landing_files(read_table(spark, folder, "reading_lines"))
+
+
 # --- SQL -------------------------------------------------------------------
 
 def sensor_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean temperature per sensor through the registered SQL mean."""
+    """Mean temperature per sensor through the registered SQL aggregate."""
     sensor_readings(spark, folder).createOrReplaceTempView("readings")
     sqlfn.register_mean_function(spark)
-    return spark.sql(f"SELECT id, {sqlfn.mean_sql('temperature')} AS mean FROM readings GROUP BY id")
+    return spark.sql(sqlfn.mean_query("readings", "id", "temperature"))
 
 
 def sensor_id_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +272,12 @@ def write_routed(routed: DataFrame, path: str) -> None:
     routed.write.mode("overwrite").partitionBy("output").parquet(path)
 
 
+def read_routed(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """One output of :func:`write_routed`; without rows it has no folder and is empty."""
+    schema = "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE, output STRING"
+    return spark.read.schema(schema).parquet(path).where(F.col("output") == output).drop("output")
+
+
 def _routed_run(spark: SparkSession, folder: str) -> str:
     path = run_folder(spark, "threshold_router")
     write_routed(routing.route_threshold(sensor_feed(spark, folder)), path)
@@ -258,14 +286,12 @@ def _routed_run(spark: SparkSession, folder: str) -> str:
 
 def high_main_output(spark: SparkSession, folder: str) -> DataFrame:
     """Main output of the threshold router, read back from its folder."""
-    path = _routed_run(spark, folder)
-    return spark.read.parquet(f"{path}/output={routing.MAIN}").select("seq", "id", "ts", "temperature")
+    return read_routed(spark, _routed_run(spark, folder), routing.MAIN)
 
 
 def low_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of the threshold router (temperatures only), read back."""
-    path = _routed_run(spark, folder)
-    return spark.read.parquet(f"{path}/output={routing.SIDE}").select("seq", "temperature")
+    return read_routed(spark, _routed_run(spark, folder), routing.SIDE).select("seq", "temperature")
 
 
 # --- lateness --------------------------------------------------------------
@@ -280,14 +306,23 @@ def lateness_classes(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.lateness_classes(sensor_readings(spark, folder))
 
 
+def _lateness_run(spark: SparkSession, folder: str) -> str:
+    """Write the window reduces and, beside them, the readings too late for any."""
+    path = run_folder(spark, "window_lateness")
+    windows_out = lateness.window_reduce_with_lateness(
+        sensor_readings(spark, folder), late_path=f"{path}/too_late")
+    windows_out.write.parquet(f"{path}/windows")
+    return path
+
+
 def window_reduce_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """10 s window reduces, re-emitted on each allowed late reading."""
-    return lateness.window_reduce_with_lateness(sensor_readings(spark, folder))
+    return spark.read.parquet(f"{_lateness_run(spark, folder)}/windows")
 
 
 def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings too late for their window."""
-    return lateness.late_rows(sensor_readings(spark, folder))
+    """Readings too late for their window, as written beside the window reduces."""
+    return spark.read.parquet(f"{_lateness_run(spark, folder)}/too_late")
 
 
 # --- ingestion -------------------------------------------------------------

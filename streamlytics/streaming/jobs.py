@@ -267,18 +267,23 @@ def publish_category_totals(
     """Publish the live category totals snapshot after every micro-batch.
 
     The totals per category are a streaming aggregate in complete mode; each
-    micro-batch replaces the published table with the snapshot plus a
-    grand-total row (category NULL). Replaying a batch publishes the same
-    snapshot again.
+    micro-batch publishes the snapshot plus a grand-total row (category NULL)
+    as a version of its own, so readers always find a complete one with
+    :func:`published_totals`. Replaying a batch publishes the same again.
     """
     use_rocksdb(orders.sparkSession)
     totals = orders.groupBy("category").agg(F.sum(F.col("qty").cast("bigint")).alias("total"))
+    table = BatchVersions(orders.sparkSession, published, TOTALS)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        grand = snapshot.agg(F.sum("total").alias("total")).select(
-            F.lit(None).cast("string").alias("category"), "total"
-        )
-        snapshot.unionByName(grand).write.mode("overwrite").parquet(published)
+        snapshot = snapshot.persist()
+        try:
+            grand = snapshot.agg(F.sum("total").alias("total")).select(
+                F.lit(None).cast("string").alias("category"), "total"
+            )
+            table.write(snapshot.unionByName(grand), batch_id)
+        finally:
+            snapshot.unpersist()
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint
@@ -286,6 +291,11 @@ def publish_category_totals(
     return trigger(writer, processing_time).start()
 
 
+def published_totals(spark: SparkSession, published: str) -> DataFrame:
+    """The newest complete snapshot: ``category, total``."""
+    return BatchVersions(spark, published, TOTALS).latest()
+
+
 # --- topics ----------------------------------------------------------------
 
 def decode_topic_stream(

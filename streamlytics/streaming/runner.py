@@ -35,11 +35,12 @@ def read_parquet_stream(
     return reader.parquet(folder)
 
 
-def finish(query: StreamingQuery, timeout_s: int = 1800) -> None:
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for a query started with an ``availableNow`` trigger to process all
-    available input and stop; raise its failure, if any."""
+    available input and stop; raise its failure, if any. With ``timeout_s`` a
+    query that takes longer is stopped and raises."""
     done = query.awaitTermination(timeout_s)
-    if not done:
+    if timeout_s is not None and not done:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     error = query.exception()

@@ -185,8 +185,7 @@ def test_mean_function(spark, sample):
     sample.createOrReplaceTempView("sample_readings")
     sqlfn.register_mean_function(spark)
     got = {r.id: round(r.mean, 4) for r in spark.sql(
-        f"SELECT id, {sqlfn.mean_sql('temperature')} AS mean FROM sample_readings GROUP BY id"
-    ).collect()}
+        sqlfn.mean_query("sample_readings", "id", "temperature")).collect()}
     assert got == {"sensor_1": 32.92, "sensor_6": 15.4, "sensor_7": 6.7, "sensor_10": 38.1}
     py = sqlfn.register_python_mean(spark)
     got = {r.id: round(r.m, 4) for r in spark.sql(
