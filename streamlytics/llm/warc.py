@@ -29,20 +29,28 @@ RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string,
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def mark_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """``page_id, url, html, refers_to``: of equal payloads of ``least_bytes`` or more, all
-    but that of the largest ``page_id`` refer to it and lose their ``html``."""
+def records_in_order(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
+    """``page_id, url, digest, payload_bytes, html, refers_to`` of all pages, sorted by page
+    across partitions.
+
+    Of equal payloads of ``least_bytes`` or more, all but that of the largest
+    ``page_id`` refer to it. Such a page has a row without ``html`` right before
+    it that says so: pages themselves move only once, for the sort.
+    """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumns({"digest": F.sha1(F.encode("html", "utf-8")),
-                             "payload_bytes": F.octet_length("html").cast("long")})
-    kept = (rows.where(F.col("payload_bytes") >= least_bytes).groupBy("digest")
-            .agg(F.max("page_id").alias("kept"), F.count("*").alias("copies"))
-            .where("copies > 1").select("digest", "kept"))
-    revisits = F.when(F.col("kept") != F.coalesce("page_id", F.lit(-1) - F.abs("kept")), F.col("kept"))
-    return (rows.join(kept, "digest", "left").withColumn("refers_to", revisits)
-            .withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))))
+    rows = rows.select("page_id", "url", F.sha1(F.encode("html", "utf-8")).alias("digest"),
+                       F.octet_length("html").cast("long").alias("payload_bytes"), "html")
+    large = rows.where(F.col("payload_bytes") >= least_bytes).drop("html")
+    kept = (large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+            .where("copies > 1").select("digest", "refers_to"))
+    revisits = large.join(kept, "digest").where(
+        "refers_to IS NOT NULL AND NOT page_id <=> refers_to").distinct()
+    return (rows.withColumn("refers_to", F.lit(None).cast("long"))
+            .unionByName(revisits, allowMissingColumns=True)
+            .repartitionByRange("page_id", "url")
+            .sortWithinPartitions("page_id", "url", F.col("html").isNotNull()))
 
 
 def record(page_id: int | None, url: str | None, digest: str, payload_bytes: int,
@@ -105,9 +113,18 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         shard = ShardWriter(folder, task.partitionId(), task.taskAttemptId(), file_bytes)
+        page, targets = None, {}
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                shard.write(record(*(value.as_py() for value in row), date))
+                page_id, url, digest, size, html, refers_to = (value.as_py() for value in row)
+                if (page_id, url) != page:
+                    page, targets = (page_id, url), {}
+                if html is None:
+                    targets[digest] = refers_to
+                    continue
+                target = targets.get(digest)
+                shard.write(record(page_id, url, digest, size, html if target is None else None,
+                                   target, date))
         shard.close()
         columns = list(zip(*shard.done, strict=True)) or [()] * 3
         yield pa.RecordBatch.from_arrays(
@@ -115,11 +132,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
                                             strict=True)],
             ["file", "records", "compressed_bytes"])
 
-    ordered = (
-        mark_revisits(pages)
-        .select("page_id", "url", "digest", "payload_bytes", "html", "refers_to")
-        .repartitionByRange("page_id", "url").sortWithinPartitions("page_id", "url"))
-    ordered.mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")
+    records_in_order(pages).mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")
 
 
 def _page(urn: bytes | None) -> int | None:
