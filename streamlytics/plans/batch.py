@@ -15,9 +15,12 @@ from streamlytics.functions import sql as sqlfn
 from streamlytics.functions.text import double_text
 from streamlytics.operators import alerts, lateness, reports, rolling, routing, windows
 from streamlytics.operators.slices import previous_values
-from streamlytics.session import run_folder
+from streamlytics.session import cut_lineage, run_folder
 from streamlytics.sources import files, lines, topic
 from streamlytics.sources.tables import orders, read_table, readings, stream_to_table
+from streamlytics.streaming.runner import BatchVersions
+
+WINDOWS = "id STRING, window_end BIGINT, n BIGINT, seq BIGINT, ts BIGINT, temperature DOUBLE"
 
 
 def sensor_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,6 +328,25 @@ def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{_lateness_run(spark, folder)}/too_late")
 
 
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows that too-late readings change, before and after.
+
+    Publishes the windows without those readings, then replays the side output
+    into them and publishes the corrected windows as the table's next version.
+    """
+    path = run_folder(spark, "window_corrections")
+    classified = cut_lineage(lateness.classify_lateness(sensor_readings(spark, folder)))
+    too_late = F.col("class") == lateness.TOO_LATE
+    classified.where(too_late).select("seq", "id", "ts", "temperature").write.parquet(f"{path}/too_late")
+    table = BatchVersions(spark, f"{path}/windows", WINDOWS)
+    table.write(lateness.window_contents(classified.where(~too_late)), 0)
+    corrected = cut_lineage(lateness.correct_windows(
+        table.latest(), spark.read.parquet(f"{path}/too_late")))
+    table.write(corrected.select("id", "window_end", "n", "seq", "ts", "temperature"), 1)
+    return corrected.where("late_n > 0").select(
+        "id", "window_end", "late_n", "old_ts", "old_temperature", "ts", "temperature")
+
+
 # --- ingestion -------------------------------------------------------------
 
 def quarantined_reading_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,17 @@ stops; run it again on the same checkpoint to continue where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from streamlytics.functions.numeric import exact
-from streamlytics.operators.alerts import RISE_MESSAGE_PARTS
+from streamlytics.functions.text import double_text
+from streamlytics.operators.alerts import FIRST_MARKER, RISE_MESSAGE_PARTS
+from streamlytics.operators.rolling import min_reducer
 from streamlytics.sources import lines as line_checks
 from streamlytics.sources import topic
 from streamlytics.streaming import processors
@@ -124,11 +129,12 @@ def guarded_lines(
 # --- per-key state ---------------------------------------------------------
 
 def jump_alerts_stream(
-    readings: DataFrame, threshold: float = 10.0, key: str = "id", order: tuple[str, ...] = ("seq",),
-    value: str = "temperature", carry: tuple[str, ...] = ("seq",),
+    readings: DataFrame, threshold: float | None = 10.0, key: str = "id",
+    order: tuple[str, ...] = ("seq",), value: str = "temperature", carry: tuple[str, ...] = ("seq",),
 ) -> DataFrame:
     """Streaming jump alerts: ``carry..., key, previous, current``; the key's
-    last value lives in the state store."""
+    last value lives in the state store. With ``threshold=None`` every row comes
+    with its previous value, null for a key's first."""
     spark = readings.sparkSession
     use_rocksdb(spark)
     key_type = readings.schema[key].dataType.simpleString()
@@ -142,6 +148,46 @@ def jump_alerts_stream(
     )
 
 
+def jump_alerts_first_marker_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Streaming jump alerts, and for each sensor's first reading one row
+    ``(seq, FIRST_MARKER, 0.0, 0.0)``: ``seq, id, previous, current``."""
+    first, previous, current = F.col("previous").isNull(), F.col("previous"), F.col("current")
+    return (
+        jump_alerts_stream(readings, threshold=None)
+        .where(first | (F.abs(current - previous) > threshold))
+        .select(
+            "seq",
+            F.when(first, F.lit(FIRST_MARKER)).otherwise(F.col("id")).alias("id"),
+            F.coalesce(previous, F.lit(0.0)).alias("previous"),
+            F.when(first, F.lit(0.0)).otherwise(current).alias("current"),
+        )
+    )
+
+
+def previous_value_text_stream(readings: DataFrame) -> DataFrame:
+    """Streaming ``seq, id, previous``: the sensor's previous temperature as
+    text, ``'0.0'`` for its first reading."""
+    previous = F.when(F.col("previous").isNull(), F.lit("0.0")).otherwise(double_text("previous"))
+    return jump_alerts_stream(readings, threshold=None).select("seq", "id", previous.alias("previous"))
+
+
+def reduce_stream(
+    rows: DataFrame, reducer: Callable[[dict, dict], dict] = min_reducer, key: str = "id",
+    order: str = "seq",
+) -> DataFrame:
+    """Streaming form of :func:`streamlytics.operators.rolling.reduce_per_key`:
+    the running result of any two-record reducer per key, after each row."""
+    use_rocksdb(rows.sparkSession)
+    fields = [c for c in rows.columns if c != order]
+    record = StructType([rows.schema[c] for c in fields])
+    return rows.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=processors.ReducerProcessor(reducer, order, fields, record),
+        outputStructType=StructType([rows.schema[order], *record.fields]),
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
 def rolling_min_stream(readings: DataFrame) -> DataFrame:
     """Streaming rolling minimum record per sensor: ``seq, id, ts, temperature``."""
     use_rocksdb(readings.sparkSession)

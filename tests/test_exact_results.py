@@ -106,3 +106,19 @@ def test_sensor_status(spark):
     got = {r.id: tuple(r)[1:] for r in reports.sensor_status(df).collect()}
     # In event-time order sensor a starts with 20.0, and its fall comes at second 100: the alert is due then.
     assert got == {"a": (2, 90, 20.0, 5.0, 12.5, 1, 1), "b": (1, 100, -1.0, -1.0, -1.0, 0, 0)}
+
+
+def test_late_readings_correct_published_windows(spark):
+    columns = "seq bigint, id string, ts bigint, temperature double"
+    published = lateness.window_contents(spark.createDataFrame(
+        [(1, "a", 3, 5.0), (9, "a", 1, 7.0), (2, "b", 3, 1.0)], columns))
+    late = spark.createDataFrame(
+        [(5, "a", 8, 4.0), (6, "a", 12, 9.0), (7, "c", 9, 2.0)], columns)
+    got = lateness.correct_windows(published, late).select(
+        "id", "window_end", "late_n", "old_ts", "old_temperature", "ts", "temperature")
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 10, 1, 1, 5.0, 1, 4.0),  # seq 9 still arrived last
+        ("a", 20, 1, None, None, 12, 9.0),
+        ("b", 10, 0, 3, 1.0, 3, 1.0),
+        ("c", 10, 1, None, None, 9, 2.0),
+    ]

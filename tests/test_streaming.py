@@ -76,6 +76,39 @@ def test_stateful_streams_match_batch_for_any_cut(spark, cuts):
     assert diff(late.collect(), late_rows(base).collect()) == ""
 
 
+@pytest.mark.parametrize("cuts", [[], [400], [100, 700, 1000]])
+def test_previous_values_and_reducers_survive_restarts(spark, cuts):
+    def folded_record(current, new):
+        # Neither commutative nor idempotent: the order and number of calls show.
+        return {"id": current["id"], "ts": current["ts"] * 2 % 1009 + new["ts"],
+                "temperature": current["temperature"] / 2 + new["temperature"]}
+
+    df, root = readings(spark), folder(spark, "previous")
+    forms = {
+        "marked": jobs.jump_alerts_first_marker_stream,
+        "text": jobs.previous_value_text_stream,
+        "reduced": lambda s: jobs.reduce_stream(s, folded_record),
+    }
+    for _ in replay(df, f"{root}/landing", cuts):
+        for name, form in forms.items():
+            src = read_parquet_stream(spark, f"{root}/landing", SCHEMA)
+            finish(append_files(form(jobs.stream_readings(src)), f"{root}/{name}", f"{root}/ck/{name}"))
+    last, marked, text, reduced = {}, [], [], []
+    kept = {}
+    for seq, sid, ts, t, _ in sorted(df.collect()):
+        if sid not in last:
+            marked.append((seq, "第一次", 0.0, 0.0))
+        elif abs(t - last[sid]) > 10:
+            marked.append((seq, sid, last[sid], t))
+        text.append((seq, sid, str(last.get(sid, 0.0))))
+        last[sid] = t
+        new = {"id": sid, "ts": ts, "temperature": t}
+        kept[sid] = folded_record(kept[sid], new) if sid in kept else new
+        reduced.append((seq, *kept[sid].values()))
+    for name, expected in (("marked", marked), ("text", text), ("reduced", reduced)):
+        assert diff(spark.read.parquet(f"{root}/{name}").collect(), expected) == ""
+
+
 def test_rise_timers_pending_at_end_come_from_state(spark):
     rows = [(0, "a", 100, 5.0), (1, "b", 100, 5.0), (2, "c", 100, -5.0), (3, "a", 104, 5.0),
             (4, "b", 105, 4.0), (5, "a", 108, 6.0), (6, "a", 111, 7.0), (7, "a", 121, 1.0)]
