@@ -8,6 +8,10 @@ so that the expected tokens of each domain meet their targets. The gradient
 lives in one number for each domain: a document's rate follows from these
 numbers and its posteriors, so a step is one aggregation over all documents.
 
+The classifier knows the largest sources only. Every further source has its own
+target as well: its documents belong to it alone, so that their rate is its
+target over its tokens.
+
 Everything here is DataFrame operations.
 """
 
@@ -73,7 +77,7 @@ def fit_domains(labelled: DataFrame, domains: list[str], most_texts: int = 20_00
 
 def memberships(docs: DataFrame, domains: list[str], evidence: Column,
                 label_weight: float = 0.9) -> DataFrame:
-    """``doc_id, n_tokens, posterior`` of every row of ``docs`` (``doc_id, text, domain``).
+    """``doc_id, domain, n_tokens, posterior`` of every row of ``docs`` (``doc_id, text, domain``).
 
     ``posterior`` holds the document's membership in each of ``domains``, 1 in
     all. A document with a label has ``label_weight`` of it from the label.
@@ -92,16 +96,16 @@ def memberships(docs: DataFrame, domains: list[str], evidence: Column,
                     F.size(words(F.col("text"))).alias("n_tokens"),
                     word_buckets(F.col("text")).alias("buckets"))
         .withColumn("odds", odds).withColumn("odds_sum", sum_of)
-        .select("doc_id", "n_tokens", F.transform("odds", lambda x, i: (
+        .select("doc_id", "domain", "n_tokens", F.transform("odds", lambda x, i: (
             x / F.col("odds_sum") * (1 - known) + F.when(i + 1 == label, known).otherwise(0.0)))
             .alias("posterior"))
     )
 
 
 def rate(pull: list[float], least: float) -> Column:
-    """Rate of a document under the domains' ``pull``, projected to ``least`` or more."""
+    """Rate of a document, ``start`` moved by the domains' ``pull``, projected to ``least`` or more."""
     moved = F.zip_with("posterior", F.lit(pull), lambda share, p: share * p)
-    return F.greatest(F.lit(least), F.aggregate(moved, F.lit(1.0), lambda acc, x: acc + x))
+    return F.greatest(F.lit(least), F.aggregate(moved, F.col("start"), lambda acc, x: acc + x))
 
 
 def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0,
@@ -130,6 +134,34 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0,
     return rate(pull, least)
 
 
+def _without_other(most: int) -> list[Column]:
+    """``posterior`` of the first ``most`` domains and ``other``, the share of all further ones.
+
+    A document labelled with one of the first has no share in the further ones.
+    """
+    other = F.col("posterior")[most]
+    left = F.when(F.col("domain").isNull(), 1.0).otherwise(1.0 - other)
+    return [F.transform(F.slice("posterior", 1, most), lambda x: x / left).alias("posterior"),
+            F.when(F.col("domain").isNull(), other).otherwise(0.0).alias("other")]
+
+
+def further_sources(docs: DataFrame, unnamed: float, weights: dict[str, float] | None,
+                    smoothing: float) -> DataFrame:
+    """``domain, tokens, wanted`` of each source of ``docs``, one row for each.
+
+    ``unnamed`` tokens of documents without a label count for these sources in
+    proportion to their own. ``wanted`` is the weight before scaling.
+    """
+    sources = cut_lineage(docs.groupBy("domain").agg(F.sum("n_tokens").cast("double").alias("tokens")))
+    own = sources.agg(F.sum("tokens")).first()[0]
+    sources = sources.withColumn("tokens", F.col("tokens") * (1.0 + unnamed / own if own else 1.0))
+    if weights is None:
+        return sources.withColumn("wanted", F.pow("tokens", F.lit(smoothing)))
+    given = docs.sparkSession.createDataFrame(
+        [(name, float(weight)) for name, weight in weights.items()], "domain string, wanted double")
+    return sources.join(given, "domain", "left").fillna(0.0, ["wanted"])
+
+
 def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None,
                   most_domains: int = 30, smoothing: float = 0.9) -> DataFrame:
     """``doc_id, n_tokens, domain, membership, rate, copies`` of every row of ``docs``.
@@ -141,6 +173,10 @@ def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None,
     no source shrinks: every document then has a rate of 1 or more. With
     ``weights`` the corpus keeps its size and rates may fall to 0.
 
+    The ``most_domains`` largest sources are told apart by their words, all
+    further ones by their labels; a document without a label that resembles
+    these is in the domain ``(other)`` and follows their mean rate.
+
     ``copies`` is the rate rounded up or down by the hash of the id, so that
     copies meet the rates on average. ``domain`` is the likeliest one and
     ``membership`` its posterior. Null texts have no tokens and one domain as
@@ -149,19 +185,42 @@ def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None,
     labelled = docs.select("doc_id", "text", F.col("source").cast("string").alias("domain"))
     domains = domain_names(labelled, most_domains)
     members = cut_lineage(memberships(labelled, domains, fit_domains(labelled, domains)))
+    members = members.withColumn("other", F.lit(0.0))
+    least, further = 1.0 if weights is None else 0.0, None
+    if len(domains) > most_domains:
+        domains = domains[:most_domains]
+        named = F.col("domain").isin(domains)
+        further = members.where(~named)
+        members = members.where(named | F.col("domain").isNull()).select(
+            "doc_id", "domain", "n_tokens", *_without_other(most_domains))
     share = F.col("posterior")
-    sums = members.agg(*[F.sum(F.col("n_tokens") * share[d]) for d in range(len(domains))]).first()
-    tokens = [x or 0.0 for x in sums]
+    sums = members.agg(*[F.sum(F.col("n_tokens") * share[d]) for d in range(len(domains))],
+                       F.sum(F.col("n_tokens") * F.col("other"))).first()
+    *tokens, unnamed = [x or 0.0 for x in sums]
     if weights is None:
         wanted = [t ** smoothing for t in tokens]
-        scale = max((t / w for t, w in zip(tokens, wanted, strict=True) if w), default=0.0)
     else:
-        wanted = [weights.get(name, 0.0) for name in domains]
-        scale = sum(tokens) / (sum(wanted) or 1.0)
-    fitted = fit_rates(members, [scale * w for w in wanted], 1.0 if weights is None else 0.0)
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+        wanted = [float(weights.get(name, 0.0)) for name in domains]
+    growth = max((t / w for t, w in zip(tokens, wanted, strict=True) if w), default=0.0)
+    all_tokens, all_wanted, mean_rate = sum(tokens), sum(wanted), 1.0
+    if further is not None:
+        sources = further_sources(further, unnamed, weights, smoothing)
+        row = sources.agg(F.sum("tokens"), F.sum("wanted"),
+                          F.max(F.when(F.col("wanted") > 0, F.col("tokens") / F.col("wanted")))).first()
+        all_tokens, all_wanted, growth = all_tokens + row[0], all_wanted + row[1], max(growth, row[2] or 0.0)
+    scale = growth if weights is None else all_tokens / (all_wanted or 1.0)
+    if further is not None and row[0]:
+        mean_rate = scale * row[1] / row[0]
+    members = members.withColumn("start", 1.0 + F.col("other") * (mean_rate - 1.0))
+    fitted = fit_rates(members, [scale * w for w in wanted], least)
     best = F.array_max("posterior")
-    return members.withColumn("rate", fitted).select(
-        "doc_id", "n_tokens", F.lit(domains)[F.array_position("posterior", best).cast("int") - 1]
-        .alias("domain"), best.alias("membership"), "rate",
-        F.floor(F.col("rate") + chance).cast("int").alias("copies"))
+    likeliest = F.lit(domains)[F.array_position("posterior", best).cast("int") - 1]
+    mixed = members.select(
+        "doc_id", "n_tokens", F.when(F.col("other") > best, OTHER).otherwise(likeliest).alias("domain"),
+        F.greatest(best, "other").alias("membership"), fitted.alias("rate"))
+    if further is not None:
+        own = F.when(F.col("tokens") > 0, scale * F.col("wanted") / F.col("tokens")).otherwise(1.0)
+        mixed = mixed.unionAll(further.join(sources, "domain").select(
+            "doc_id", "n_tokens", "domain", F.lit(1.0), F.greatest(F.lit(least), own)))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return mixed.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

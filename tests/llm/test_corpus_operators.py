@@ -196,6 +196,30 @@ def test_mixing_meets_weights(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixing_gives_every_source_its_own_target(spark):
+    # 40 sources, of which the classifier knows 30: the last ten have 1 to 10 documents.
+    sizes = {f"s{i:02d}": 20 if i < 30 else i - 29 for i in range(40)}
+    names = [name for name, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, f"{name} " * 50, name) for i, name in enumerate(names)],
+                                 "doc_id long, text string, source string")
+
+    def rates(mixed):
+        rows = mixed.join(docs, "doc_id").groupBy("source").agg(F.avg("rate"), F.count("*")).collect()
+        assert {r[0]: r[2] for r in rows} == sizes
+        return {r[0]: r[1] for r in rows}
+
+    lifted = rates(mix_documents(docs))
+    for i in range(30, 40):
+        assert abs(lifted[f"s{i}"] - (20 / (i - 29)) ** 0.1) < 0.02
+    weights = {"s00": 0.5, "s30": 0.2, "s39": 0.3}
+    given = rates(mix_documents(docs, weights))
+    for name in ("s30", "s39"):
+        assert abs(given[name] * sizes[name] / len(names) - weights[name]) < 0.01
+    assert given["s35"] == 0
+    unlabelled = docs.withColumn("source", F.when(F.col("doc_id") % 7 > 0, F.col("source")))
+    assert mix_documents(unlabelled).where("copies >= 1 AND membership <= 1.000001").count() == len(names)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 12)).round(2)
