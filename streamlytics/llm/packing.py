@@ -1,5 +1,7 @@
 """Packing of documents into token sequences of one length with a controlled mixture.
 
+Documents are dealt out and ordered by a hash, so that every partition meets all
+sources at all times, however the input is sorted.
 Every partition holds one queue of tokenized documents per source. A window
 credits each source with its target share of the window's tokens; then the
 source that is owed most gives tokens until the window is full, and a document
@@ -216,8 +218,12 @@ def pack_documents(
             mixer.fill()
         return pa.Table.from_batches([mixer.take_pieces()])
 
-    columns = [docs["doc_id"].cast("long"), docs["source"].cast("string"), docs["text"]]
-    packed = cut_lineage(docs.select(*columns).mapInArrow(pack_partition, RESTS))
+    columns = [docs["doc_id"].cast("long").alias("doc_id"),
+               docs["source"].cast("string").alias("source"), docs["text"].alias("text")]
+    # The order matters too: a partition receives the rows of one input file after another.
+    place = F.xxhash64("doc_id", "text")
+    mixed = docs.select(*columns).repartition(place).sortWithinPartitions(place)
+    packed = cut_lineage(mixed.mapInArrow(pack_partition, RESTS))
     rests = packed.where("pack IS NOT NULL").groupBy("pack").applyInArrow(pack_rests, RESTS)
     names = [part.split()[0] for part in PIECES.split(", ")]
     return packed.where("pack IS NULL").select(*names).unionAll(rests.select(*names))

@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamlytics.llm.chat_format import format_turns, read_back, unescape
@@ -98,6 +99,16 @@ def test_packing_keeps_target_shares(spark):
     assert abs(shares["a"] - 0.25) < 0.02
 
 
+def test_packing_mixes_sorted_sources(spark):
+    path = tokenizer("word_bpe_49k.json")
+    docs = docs_of(spark, ["one two three four"] * 6000).withColumn(
+        "source", F.when(F.col("doc_id") < 3000, "a").otherwise("b"))
+    part = F.floor(F.percent_rank().over(Window.orderBy("sequence_id")) * 9.99)
+    pieces = pack_documents(docs.coalesce(1), path, 20).withColumn("part", part)
+    shares = pieces.groupBy("part").agg(F.sum(F.expr("if(source = 'a', length, 0)")) / F.sum("length"))
+    assert all(abs(share - 0.5) < 0.1 for _, share in shares.collect())
+
+
 def test_fingerprints_test_equality_and_locate_edits(spark):
     lines = [f"Line number {i}.\n" for i in range(40)]
     edited = [*lines[:20], "Another line.\n", *lines[21:]]
