@@ -94,11 +94,11 @@ class Mixer:
 
     def __init__(self, shares: dict[str | None, float], window: int, first_sequence: int):
         self.slots = {source: i for i, source in enumerate(shares)}
-        self.sources = [*shares, None]  # the last slot: sources without a share of their own
-        self.shares = np.array([*shares.values(), 0.0])
-        self.credit = np.zeros(len(self.sources))
-        self.filled = np.full(len(self.sources), -np.inf)  # 0 where a queue has documents
-        self.queues: list[deque] = [deque() for _ in self.sources]
+        # The last slot: sources without a share of their own, which have what the others leave.
+        self.shares = np.array([*shares.values(), max(0.0, 1.0 - sum(shares.values()))])
+        self.credit = np.zeros(len(self.shares))
+        self.filled = np.full(len(self.shares), -np.inf)  # 0 where a queue has documents
+        self.queues: list[deque] = [deque() for _ in self.shares]
         self.window, self.sequence, self.waiting = window, first_sequence, 0
         self.pieces: list[tuple] = []
 
@@ -134,11 +134,14 @@ class Mixer:
         return _batch([*columns, [None] * len(rows), [0.0] * len(rows), [None] * len(rows)])
 
     def rests(self, pack: int) -> pa.RecordBatch:
-        """Documents still waiting, and a row without tokens for each open account."""
+        """Documents still waiting, and a row without tokens for each open account.
+
+        Such a row has the number of the account in ``start``.
+        """
         rows = [(d, start, len(ids) // 4, None, total, None, None, source, ids, 0.0, pack)
                 for queue in self.queues for d, source, start, total, ids in queue]
-        rows += [(None, 0, 0, None, 0, None, None, source, None, float(credit), pack)
-                 for source, credit in zip(self.sources, self.credit, strict=True) if credit]
+        rows += [(None, slot, 0, None, 0, None, None, None, None, float(credit), pack)
+                 for slot, credit in enumerate(self.credit) if credit]
         return _batch(list(zip(*rows, strict=True)) or [()] * 11)
 
 
@@ -154,15 +157,15 @@ def source_shares(docs: DataFrame, most: int = 1000) -> dict[str | None, float]:
     """Share of the text bytes of each source: what keeps the mixture as it is.
 
     At most ``most`` sources, the largest, have a share (and a queue) of their
-    own; documents of all others wait in one common queue.
+    own; documents of all others wait in one common queue, whose share is what
+    these leave of 1. They come in the order of a hash, so each has its part of it.
     """
-    weights = (
+    weights = cut_lineage(
         docs.groupBy(docs["source"].cast("string").alias("source"))
-        .agg(F.sum(F.octet_length("text")).alias("bytes"))
-        .orderBy(F.desc_nulls_last("bytes"), "source").limit(most).collect()
-    )
-    total = sum(row["bytes"] or 0 for row in weights) or 1
-    return {row["source"]: (row["bytes"] or 0) / total for row in weights}
+        .agg(F.sum(F.octet_length("text")).alias("bytes")))
+    total = weights.agg(F.sum("bytes")).first()[0] or 1
+    largest = weights.orderBy(F.desc_nulls_last("bytes"), "source").limit(most).collect()
+    return {row["source"]: (row["bytes"] or 0) / total for row in largest}
 
 
 def pack_documents(
@@ -181,8 +184,9 @@ def pack_documents(
     lie in exactly one piece. All sequences are full but one for each
     ``RESTS_PER_PACK`` partitions.
 
-    ``shares`` gives each source's target share of the tokens; by default the
-    sources keep their own. Reads ``doc_id``, ``source`` and ``text`` and
+    ``shares`` gives each source's target share of the tokens, and sources that
+    it does not name share what is left of 1; by default the sources keep their
+    own. Reads ``doc_id``, ``source`` and ``text`` and
     ignores other columns. A null or empty text is a document of the end id
     alone; null sources are a source of their own; repeated rows are packed as
     often as they come; an empty table gives no rows.
@@ -213,7 +217,7 @@ def pack_documents(
             if r["length"]:
                 mixer.add(r["doc_id"], r["source"], r["start"], r["doc_tokens"], r["ids"])
             else:
-                mixer.credit[mixer.slots.get(r["source"], len(mixer.slots))] += r["credit"]
+                mixer.credit[r["start"]] += r["credit"]
         while mixer.waiting:
             mixer.fill()
         return pa.Table.from_batches([mixer.take_pieces()])

@@ -109,6 +109,16 @@ def test_packing_mixes_sorted_sources(spark):
     assert all(abs(share - 0.5) < 0.1 for _, share in shares.collect())
 
 
+def test_packing_keeps_the_share_of_many_small_sources(spark):
+    path = tokenizer("word_bpe_49k.json")
+    # One source of 2,000 documents and 2,000 of one; the last thousand have no queue of their own.
+    docs = docs_of(spark, ["one two three four"] * 4000).withColumn(
+        "source", F.when(F.col("doc_id") < 2000, "a").otherwise(F.format_string("t%04d", F.col("doc_id"))))
+    pieces = pack_documents(docs, path, 20).where("doc_id >= 3000")
+    half = pieces.where("sequence_id < 500").agg(F.sum("length")).first()[0]
+    assert abs((half or 0) / 5000 - 0.5) < 0.1
+
+
 def test_fingerprints_test_equality_and_locate_edits(spark):
     lines = [f"Line number {i}.\n" for i in range(40)]
     edited = [*lines[:20], "Another line.\n", *lines[21:]]
