@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = 3  # context bytes; with its context, a byte fits a 32-bit number
+KEPT_COSTS = 1 << 25  # costs of grams under all languages that a model keeps at hand
 UNDETERMINED = "und"
 
 
@@ -64,13 +65,21 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class LanguageModel:
-    """Context trees of all languages and the costs of the grams that they have seen."""
+    """Context trees of all languages and the costs of the grams that they have seen most.
+
+    The costs only save time: those of other grams are looked up in the trees.
+    """
 
     def __init__(self, grams_by_language: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(grams_by_language)
         self.trees = [ContextTree(*grams_by_language[name]) for name in self.languages]
-        grams = [g for g, _ in grams_by_language.values()]
-        self.known = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint32)
+        grams = [np.zeros(0, np.uint32), *[g for g, _ in grams_by_language.values()]]
+        times = [np.zeros(0), *[n for _, n in grams_by_language.values()]]
+        self.known, at = np.unique(np.concatenate(grams), return_inverse=True)
+        room = KEPT_COSTS // max(1, len(self.trees))
+        if len(self.known) > room:
+            seen = np.bincount(at, np.concatenate(times))
+            self.known = self.known[np.sort(np.argpartition(-seen, room)[:room])]
         self.costs = self._bits(self.known)
 
     def _bits(self, grams: np.ndarray) -> np.ndarray:
@@ -94,27 +103,23 @@ class LanguageModel:
         return self.languages[best], float(1 / odds.sum())
 
 
-def fit_languages(docs: DataFrame, texts_per_language: int = 500,
-                  most_languages: int = 100) -> LanguageModel:
-    """Context trees from the texts of ``docs`` (``doc_id, text, lang``).
+def fit_languages(docs: DataFrame, texts_per_language: int = 500) -> LanguageModel:
+    """Context trees of all languages from the texts of ``docs`` (``doc_id, text, lang``).
 
     Rows without text or language teach nothing. Of each language up to
-    ``texts_per_language`` whole texts count, chosen by the hash of their ids,
-    and of more than ``most_languages`` languages those with the most texts.
+    ``texts_per_language`` whole texts count, chosen by the hash of their ids.
     """
     rows = docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    sizes = {row["lang"]: row["count"] for row in common.collect()}
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))  # a row for each language
     # About twice the sample passes the hash; the exact number is cut from that.
-    one_in = F.create_map(*[F.lit(x) for name, size in sizes.items()
-                            for x in (name, max(1, size // (2 * texts_per_language)))])
+    one_in = F.greatest(F.lit(1), F.floor(F.col("size") / (2 * texts_per_language)))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        rows.where(F.col("lang").isin(list(sizes))).select("doc_id", "lang")
-        .where(F.pmod(F.hash("doc_id"), one_in[F.col("lang")]) == 0)
+        rows.select("doc_id", "lang").join(F.broadcast(sizes), "lang")
+        .where(F.pmod(F.hash("doc_id"), one_in) == 0)
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= texts_per_language).select("doc_id", "lang").distinct()
-    ) if sizes else rows.select("doc_id", "lang").limit(0)
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,15 +130,19 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 500,
                      pa.array(grams, pa.int64()), pa.array(times, pa.int64())],
                     ["lang", "gram", "n"])
 
-    # At most most_languages * texts_per_language ids.
+    # At most texts_per_language ids for each language.
     grams = (
         rows.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
         .select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     )
-    lang, gram, n = (grams[c].to_numpy(zero_copy_only=False) for c in ("lang", "gram", "n"))
-    return LanguageModel({name: (gram[lang == name].astype(np.uint32), n[lang == name])
-                          for name in set(lang.tolist())})
+    lang = grams["lang"].combine_chunks().dictionary_encode()
+    code = lang.indices.to_numpy(zero_copy_only=False)
+    order = np.argsort(code, kind="stable")
+    ends = np.cumsum(np.bincount(code, minlength=len(lang.dictionary)))[:-1]
+    gram = np.split(grams["gram"].to_numpy()[order].astype(np.uint32), ends)
+    n = np.split(grams["n"].to_numpy()[order], ends)
+    return LanguageModel(dict(zip(lang.dictionary.to_pylist(), zip(gram, n, strict=True), strict=False)))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, *keep: Column) -> DataFrame:

@@ -159,6 +159,21 @@ def test_languages_are_told_apart(spark):
     assert predict_languages(docs, fit_languages(docs.limit(0))).where("lang_pred = 'und'").count() == 123
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    # Made-up languages with three letters each.
+    letters = [[chr(0x4E00 + 3 * i + k) for k in range(3)] for i in range(120)]
+    docs = spark.createDataFrame(
+        [(2 * i + k, " ".join(sentences(i + k, own, 2)), f"l{i:03d}") for i, own in enumerate(letters) for k in (0, 1)],
+        "doc_id long, text string, lang string")
+    model = fit_languages(docs)
+    assert predict_languages(docs, model).join(docs, "doc_id").where("lang_pred <> lang").isEmpty()
+    text = docs.first().text
+    monkeypatch.setattr("streamlytics.llm.language_id.KEPT_COSTS", 120 * 50)
+    small = fit_languages(docs)
+    assert len(small.known) == 50 < len(model.known)
+    assert np.allclose(small.code_lengths(text), model.code_lengths(text))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_near_duplicates_equal_brute_force(spark, seed):
     rng = random.Random(seed)
