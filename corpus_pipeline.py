@@ -32,7 +32,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus teaches; those without letters go."""
+    """Documents whose text has a letter; all others have no language.
+
+    A text in a language that the corpus does not teach counts as the nearest one and stays.
+    """
     found = predict_languages(docs, fit_languages(docs), *_others(docs))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
