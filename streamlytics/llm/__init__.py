@@ -12,6 +12,9 @@ Each module holds one operator on DataFrames:
 * ``warc``            -- deterministic sharded web-archive writer and reader.
 * ``jaccard_join``    -- near-duplicate components under a shingle-set similarity.
 * ``token_count``     -- token counts by byte-pair merging without building ids.
+* ``whitening``       -- embeddings along the leading components of their exact covariance.
+* ``lexical_search``  -- the best documents for each query text by exact term weights.
+* ``contamination``   -- benchmark passages inside documents.
 
 ``queries`` applies them to the standard tables.
 """

@@ -11,14 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlytics.llm.contamination import find_benchmark
 from streamlytics.llm.jaccard_join import near_duplicates
 from streamlytics.llm.language_id import fit_languages, predict_languages
+from streamlytics.llm.lexical_search import rank_documents
 from streamlytics.llm.mixing import mix_documents
 from streamlytics.llm.packing import pack_documents
 from streamlytics.llm.quality import fit_quality, score_quality
 from streamlytics.llm.token_count import count_tokens
 from streamlytics.llm.topk_index import top_k, whole_numbers
 from streamlytics.llm.warc import read_archive, write_archive
+from streamlytics.llm.whitening import whiten
 from streamlytics.session import run_folder, table_path
 
 
@@ -87,3 +90,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document under a shingle similarity of 0.75 or more."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along the four leading components of their covariance."""
+    return whiten(table(spark, folder, "embeddings"), whole_numbers(F.col("embedding"), 256), 4)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of ten words from benchmark items."""
+    found = find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
