@@ -87,10 +87,13 @@ def whiten(vectors: DataFrame, x: Column, k: int = 4) -> DataFrame:
     fit = spark.read.schema("x array<long>").parquet(folder)
 
     n, sums, products = scatter(fit)
-    found = leading_components(spark, n * products - np.outer(sums, sums), k)
-    variance = float(np.trace(n * products - np.outer(sums, sums))) / max(1, n) ** 2
+    scattered = n * products - np.outer(sums, sums)
+    found = leading_components(spark, scattered, k)
+    if not found:
+        return spark.createDataFrame([], WHITENED)
+    variance = int(np.trace(scattered)) / int(n) ** 2
     mean = np.array([s / n for s in sums], float)
-    axes = np.array([unit / np.sqrt(share * variance) for share, unit in found]).reshape(-1, len(mean)).T
+    axes = np.array([unit / np.sqrt(share * variance) for share, unit in found]).T
     explained, wide = np.array([share for share, _ in found]), np.array([int(s) for s in sums], np.int64)
     shared = spark.sparkContext.broadcast((mean, axes))  # one number for each dimension and component
 
@@ -101,18 +104,15 @@ def whiten(vectors: DataFrame, x: Column, k: int = 4) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(y.T @ y).ravel().tolist()]), pa.array([y.sum(axis=0).tolist()])], ["yy", "y"])
 
-    error = 0.0
-    if found:
-        size = len(found)
-        at = [F.sum(F.col("yy")[i]) for i in range(size * size)] + [F.sum(F.col("y")[i]) for i in range(size)]
-        moments = np.array(fit.mapInArrow(spread, "yy array<double>, y array<double>").agg(*at).first()) / n
-        centre = moments[size * size:]
-        covariance = moments[:size * size].reshape(size, size) - np.outer(centre, centre)
-        error = float(np.abs(covariance - np.eye(size)).max())
+    size = len(found)
+    at = [F.sum(F.col("yy")[i]) for i in range(size * size)] + [F.sum(F.col("y")[i]) for i in range(size)]
+    moments = np.array(fit.mapInArrow(spread, "yy array<double>, y array<double>").agg(*at).first()) / n
+    centre = moments[size * size:]
+    covariance = moments[:size * size].reshape(size, size) - np.outer(centre, centre)
+    error = float(np.abs(covariance - np.eye(size)).max())
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, axes = shared.value
-        size = len(explained)
         for batch in batches:
             x = _matrix(batch.column("x"), len(mean))
             # Sums that fit in 64 bits are right even if steps on the way overflow.
