@@ -67,6 +67,21 @@ def previous_value_text(
     )
 
 
+def jump_records(decoded: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """``append_us, partition, offset, key, value``: one CSV alert
+    ``id,previous,current`` per jump, keyed by the topic record that jumped.
+
+    ``decoded`` are readings of a topic, taken per id by append time, partition
+    and offset.
+    """
+    found = previous_values(decoded, ["id"], ["append_us", "partition", "offset"], ["tempture"])
+    jump = F.abs(F.col("tempture") - F.col("prev_tempture")) > F.lit(threshold)
+    key = F.col("id").cast("string")
+    return found.where(F.col("has_prev") & jump).select(
+        "append_us", "partition", "offset", key.alias("key"),
+        F.concat_ws(",", key, double_text("prev_tempture"), double_text("tempture")).alias("value"))
+
+
 _FIRE = T.StructType([T.StructField("armed_seq", T.LongType()), T.StructField("fire_ts", T.LongType())])
 
 

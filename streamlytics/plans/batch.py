@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlytics.functions import sql as sqlfn
-from streamlytics.functions.text import double_text
 from streamlytics.operators import alerts, lateness, reports, rolling, routing, windows
-from streamlytics.operators.slices import previous_values
 from streamlytics.session import cut_lineage, run_folder
 from streamlytics.sources import files, lines, topic
 from streamlytics.sources.tables import orders, read_table, readings, stream_to_table
-from streamlytics.streaming.runner import BatchVersions
 
-WINDOWS = "id STRING, window_end BIGINT, n BIGINT, seq BIGINT, ts BIGINT, temperature DOUBLE"
 
 
 def sensor_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,27 +99,7 @@ def topic_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     record, then partition and offset).
     """
     records = read_table(spark, folder, "topic_messages")
-    return topic_jump_alert_records(records)
-
-
-def topic_jump_alert_records(records: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """``partition, offset, value``: one CSV alert ``id,previous,current`` per jump,
-    keyed by the record that jumped."""
-    decoded = topic.check_topic_records(records).where(F.col("reason").isNull()).select(
-        "partition",
-        "offset",
-        F.unix_micros(F.col("timestamp")).alias("append_us"),
-        F.col("decoded_id").alias("id"),
-        "tempture",
-    )
-    found = previous_values(decoded, ["id"], ["append_us", "partition", "offset"], ["tempture"])
-    jumped = found.where(
-        F.col("has_prev") & (F.abs(F.col("tempture") - F.col("prev_tempture")) > F.lit(threshold))
-    )
-    value = F.concat_ws(
-        ",", F.col("id").cast("string"), double_text("prev_tempture"), double_text("tempture")
-    )
-    return jumped.select("partition", "offset", value.alias("value"))
+    return alerts.jump_records(topic.appended_readings(records)).select("partition", "offset", "value")
 
 
 # --- rolling aggregates ----------------------------------------------------
@@ -332,17 +308,16 @@ def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Windows that too-late readings change, before and after.
 
     Publishes the windows without those readings, then replays the side output
-    into them and publishes the corrected windows as the table's next version.
+    into them and publishes the corrected windows beside them.
     """
     path = run_folder(spark, "window_corrections")
     classified = cut_lineage(lateness.classify_lateness(sensor_readings(spark, folder)))
     too_late = F.col("class") == lateness.TOO_LATE
     classified.where(too_late).select("seq", "id", "ts", "temperature").write.parquet(f"{path}/too_late")
-    table = BatchVersions(spark, f"{path}/windows", WINDOWS)
-    table.write(lateness.window_contents(classified.where(~too_late)), 0)
+    lateness.window_contents(classified.where(~too_late)).write.parquet(f"{path}/published")
     corrected = cut_lineage(lateness.correct_windows(
-        table.latest(), spark.read.parquet(f"{path}/too_late")))
-    table.write(corrected.select("id", "window_end", "n", "seq", "ts", "temperature"), 1)
+        spark.read.parquet(f"{path}/published"), spark.read.parquet(f"{path}/too_late")))
+    corrected.select("id", "window_end", "n", "seq", "ts", "temperature").write.parquet(f"{path}/corrected")
     return corrected.where("late_n > 0").select(
         "id", "window_end", "late_n", "old_ts", "old_temperature", "ts", "temperature")
 

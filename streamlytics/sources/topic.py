@@ -90,3 +90,11 @@ def encode_readings(decoded: DataFrame) -> DataFrame:
     """One CSV record per reading, keyed by the source ``partition, offset``;
     decoding its ``value`` gives the row back."""
     return decoded.select("partition", "offset", encoded_value().alias("value"))
+
+
+def appended_readings(records: DataFrame) -> DataFrame:
+    """``partition, offset, append_us, id, tempture`` of the valid records, with
+    their append time in microseconds."""
+    return check_topic_records(records).where(F.col("reason").isNull()).select(
+        "partition", "offset", F.unix_micros("timestamp").alias("append_us"),
+        F.col("decoded_id").alias("id"), "tempture")

@@ -9,26 +9,23 @@ stops; run it again on the same checkpoint to continue where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from streamlytics.functions.numeric import exact
-from streamlytics.functions.text import double_text
-from streamlytics.operators.alerts import FIRST_MARKER, RISE_MESSAGE_PARTS
-from streamlytics.operators.rolling import min_reducer
+from streamlytics.operators.alerts import RISE_MESSAGE_PARTS
 from streamlytics.sources import lines as line_checks
 from streamlytics.sources import topic
 from streamlytics.streaming import processors
 from streamlytics.streaming.runner import (
-    BatchVersions,
     append_files,
+    newest_rows,
+    start_changes,
     trigger,
     use_rocksdb,
     write_batch,
+    write_changes,
 )
 
 SENSOR_FEED_SCHEMA = "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE, received_at TIMESTAMP"
@@ -128,99 +125,6 @@ def guarded_lines(
 
 # --- per-key state ---------------------------------------------------------
 
-def jump_alerts_stream(
-    readings: DataFrame, threshold: float | None = 10.0, key: str = "id",
-    order: tuple[str, ...] = ("seq",), value: str = "temperature", carry: tuple[str, ...] = ("seq",),
-) -> DataFrame:
-    """Streaming jump alerts: ``carry..., key, previous, current``; the key's
-    last value lives in the state store. With ``threshold=None`` every row comes
-    with its previous value, null for a key's first."""
-    spark = readings.sparkSession
-    use_rocksdb(spark)
-    key_type = readings.schema[key].dataType.simpleString()
-    carry_types = ", ".join(f"{c} {readings.schema[c].dataType.simpleString()}" for c in carry)
-    schema = f"{carry_types}, {key} {key_type}, previous double, current double"
-    return readings.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=processors.PreviousValueProcessor(key, list(order), value, list(carry), threshold),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def jump_alerts_first_marker_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Streaming jump alerts, and for each sensor's first reading one row
-    ``(seq, FIRST_MARKER, 0.0, 0.0)``: ``seq, id, previous, current``."""
-    first, previous, current = F.col("previous").isNull(), F.col("previous"), F.col("current")
-    return (
-        jump_alerts_stream(readings, threshold=None)
-        .where(first | (F.abs(current - previous) > threshold))
-        .select(
-            "seq",
-            F.when(first, F.lit(FIRST_MARKER)).otherwise(F.col("id")).alias("id"),
-            F.coalesce(previous, F.lit(0.0)).alias("previous"),
-            F.when(first, F.lit(0.0)).otherwise(current).alias("current"),
-        )
-    )
-
-
-def previous_value_text_stream(readings: DataFrame) -> DataFrame:
-    """Streaming ``seq, id, previous``: the sensor's previous temperature as
-    text, ``'0.0'`` for its first reading."""
-    previous = F.when(F.col("previous").isNull(), F.lit("0.0")).otherwise(double_text("previous"))
-    return jump_alerts_stream(readings, threshold=None).select("seq", "id", previous.alias("previous"))
-
-
-def reduce_stream(
-    rows: DataFrame, reducer: Callable[[dict, dict], dict] = min_reducer, key: str = "id",
-    order: str = "seq",
-) -> DataFrame:
-    """Streaming form of :func:`streamlytics.operators.rolling.reduce_per_key`:
-    the running result of any two-record reducer per key, after each row."""
-    use_rocksdb(rows.sparkSession)
-    fields = [c for c in rows.columns if c != order]
-    record = StructType([rows.schema[c] for c in fields])
-    return rows.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=processors.ReducerProcessor(reducer, order, fields, record),
-        outputStructType=StructType([rows.schema[order], *record.fields]),
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def rolling_min_stream(readings: DataFrame) -> DataFrame:
-    """Streaming rolling minimum record per sensor: ``seq, id, ts, temperature``."""
-    use_rocksdb(readings.sparkSession)
-    return readings.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=processors.RollingMinProcessor(),
-        outputStructType="seq long, id string, ts long, temperature double",
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def running_totals_stream(orders: DataFrame, key: str = "category", qty: str = "qty") -> DataFrame:
-    """Streaming running quantity per key: ``seq, category, running_qty``."""
-    use_rocksdb(orders.sparkSession)
-    return orders.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=processors.RunningSumProcessor(key, qty, "running_qty"),
-        outputStructType=f"seq long, {key} string, running_qty long",
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def mean_changelog_stream(readings: DataFrame) -> DataFrame:
-    """Streaming retract-and-add changelog of the per-sensor running mean."""
-    use_rocksdb(readings.sparkSession)
-    return readings.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=processors.MeanChangelogProcessor(),
-        outputStructType="seq long, is_add boolean, id string, mean double",
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
 def rise_message(interval: int = 10):
     head, mid, tail = RISE_MESSAGE_PARTS
     return F.concat(F.lit(head), F.col("id"), F.lit(f"{mid}{interval}{tail}"))
@@ -267,79 +171,52 @@ def pending_rises(spark: SparkSession, checkpoint: str, interval: int = 10) -> D
 
 # --- keyed tables ----------------------------------------------------------
 
-MEANS = "id STRING, mean DOUBLE"
+MEANS, TOTALS = "id STRING, mean DOUBLE", "category STRING, total BIGINT"
 
 
 def sensor_means_table(
-    readings: DataFrame, table_root: str, checkpoint: str, processing_time: str | None = None,
+    readings: DataFrame, table: str, checkpoint: str, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep a keyed table of per-sensor mean temperatures current.
 
     A streaming aggregate holds ``count`` and an exact sum per sensor in the
-    state store and emits only the sensors a micro-batch changed (update
-    mode); each micro-batch upserts them into a new version of the table,
-    keyed by its batch id, so a replayed batch rewrites the same version.
+    state store and emits only the sensors a micro-batch changed (update mode).
+    Their new means are appended under the batch id, so a replayed batch changes
+    nothing. Read the table with :func:`keyed_table`.
     """
-    spark = readings.sparkSession
-    use_rocksdb(spark)
     d = exact("temperature")
-    sums = readings.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.count(d).alias("nd"), F.sum(d).alias("sd"),
-        F.sum("temperature").alias("sf"),
-    )
-    table = BatchVersions(spark, table_root, MEANS)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        mean = F.when(F.col("nd") == F.col("n"), F.col("sd").cast("double") / F.col("n")).otherwise(
-            F.col("sf") / F.col("n")
-        )
-        updates = changed.select("id", mean.alias("mean"))
-        current = table.read_before(batch_id)
-        merged = current.join(updates.select("id"), "id", "left_anti").unionByName(updates)
-        table.write(merged, batch_id)
-
-    writer = sums.writeStream.outputMode("update").foreachBatch(upsert).option(
-        "checkpointLocation", checkpoint
-    )
-    return trigger(writer, processing_time).start()
-
-
-TOTALS = "category STRING, total BIGINT"
+    n, nd = F.count(F.lit(1)), F.count(d)
+    mean = F.when(nd == n, F.sum(d).cast("double") / n).otherwise(F.sum("temperature") / n)
+    return _upsert(readings.groupBy("id").agg(mean.alias("mean")), table, ["id"], checkpoint, processing_time)
 
 
 def publish_category_totals(
-    orders: DataFrame, published: str, checkpoint: str, processing_time: str | None = None,
+    orders: DataFrame, table: str, checkpoint: str, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Publish the live category totals snapshot after every micro-batch.
+    """Keep a table of the total per category, and of all orders (category NULL), current.
 
-    The totals per category are a streaming aggregate in complete mode; each
-    micro-batch publishes the snapshot plus a grand-total row (category NULL)
-    as a version of its own, so readers always find a complete one with
-    :func:`published_totals`. Replaying a batch publishes the same again.
+    Read it with :func:`keyed_table`.
     """
-    use_rocksdb(orders.sparkSession)
-    totals = orders.groupBy("category").agg(F.sum(F.col("qty").cast("bigint")).alias("total"))
-    table = BatchVersions(orders.sparkSession, published, TOTALS)
+    totals = orders.rollup("category").agg(F.sum(F.col("qty").cast("bigint")).alias("total"))
+    return _upsert(totals, table, ["category"], checkpoint, processing_time)
 
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot = snapshot.persist()
-        try:
-            grand = snapshot.agg(F.sum("total").alias("total")).select(
-                F.lit(None).cast("string").alias("category"), "total"
-            )
-            table.write(snapshot.unionByName(grand), batch_id)
-        finally:
-            snapshot.unpersist()
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", checkpoint
-    )
-    return trigger(writer, processing_time).start()
+def _upsert(
+    rows: DataFrame, table: str, keys: list[str], checkpoint: str, processing_time: str | None,
+) -> StreamingQuery:
+    use_rocksdb(rows.sparkSession)
+    start_changes(rows.sparkSession, table, rows.schema)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        write_changes(changed, table, keys, batch_id)
 
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return trigger(writer.option("checkpointLocation", checkpoint), processing_time).start()
 
-def published_totals(spark: SparkSession, published: str) -> DataFrame:
-    """The newest complete snapshot: ``category, total``."""
-    return BatchVersions(spark, published, TOTALS).latest()
+
+def keyed_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table kept current by a stream; its first column is the key."""
+    return newest_rows(spark, table, schema, [schema.split()[0]])
 
 
 # --- topics ----------------------------------------------------------------
@@ -386,25 +263,6 @@ def to_topic(
     return append_files(shaped, topic_path, checkpoint, processing_time=processing_time)
 
 
-def topic_jump_alerts_stream(records: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Jump alerts per integer id over decoded topic records, in append-time
-    order (record ``timestamp``, then partition and offset), as CSV records
-    ``partition, offset, key, value``."""
-    decoded = topic.check_topic_records(records).where(F.col("reason").isNull()).select(
-        "partition", "offset", F.unix_micros("timestamp").alias("append_us"),
-        F.col("decoded_id").alias("id"), "tempture",
-    )
-    alerts = jump_alerts_stream(
-        decoded, threshold, key="id", order=("append_us", "partition", "offset"), value="tempture",
-        carry=("partition", "offset"),
-    )
-    value = F.concat_ws(
-        ",", F.col("id").cast("string"), F.col("previous").cast("string"), F.col("current").cast("string")
-    )
-    return alerts.select("partition", "offset", F.col("id").cast("string").alias("key"),
-                         value.alias("value"))
-
-
 def stream_orders(feed: DataFrame) -> DataFrame:
     """Orders of an order stream: category and quantity present."""
     return feed.where(F.col("category").isNotNull() & F.col("qty").isNotNull()).select(

@@ -6,17 +6,20 @@ Sinks are exactly-once across failures and restarts from the checkpoint:
 * ``foreachBatch`` writers put each micro-batch into its own
   ``batch_id=<n>`` folder with ``overwrite``, so a replayed batch rewrites
   the same folder instead of adding rows;
-* versioned tables (:class:`BatchVersions`) keep one full copy per batch id.
+* keyed tables are kept the same way as changes by batch id, of which a reader
+  takes the newest row for each key (:func:`newest_rows`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH = "batch_id"
+FULL_COPY = 32
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -99,47 +102,47 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/{BATCH}={batch_id}")
 
 
-class BatchVersions:
-    """A table kept as one full version per micro-batch: ``<root>/batch_id=<n>``.
+GONE = "gone"
+
+
+def _newest(rows: DataFrame, keys: list[str], by: str) -> DataFrame:
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, by)])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, by).alias("_row")).select(*keys, "_row.*")
+    return newest.where(~F.col(GONE)) if GONE in rows.columns else newest
 
-    A batch reads the newest committed version below its own id and writes
-    its own, so replaying a batch after a failure gives the same result.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def committed(self) -> list[int]:
-        """Batch ids with a complete version (a ``_SUCCESS`` marker)."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        ids = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(f"{BATCH}=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def read_before(self, batch_id: int | None = None) -> DataFrame:
-        """The newest version below ``batch_id`` (all versions if None); empty if none."""
-        ids = [i for i in self.committed() if batch_id is None or i < batch_id]
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{BATCH}={ids[-1]}")
-
-    def latest(self) -> DataFrame:
-        return self.read_before(None)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
+def newest_rows(
+    spark: SparkSession, path: str, schema: str | T.StructType, keys: list[str], before: int | None = None,
+) -> DataFrame:
+    """The newest row for each of ``keys`` among the changes under ``path``.
+
+    ``before`` leaves out the changes of that micro-batch and later ones, so a
+    replayed batch finds what it found the first time. With a column ``gone``,
+    keys whose newest row sets it are left out. Without keys there is one row,
+    of nulls before the first change.
+    """
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    changes = spark.read.schema(T.StructType([*fields, T.StructField(BATCH, T.LongType())])).parquet(path)
+    if before is None:
+        before = changes.agg(F.max(BATCH)).first()[0] + 1
+    # From the last full copy but one: the newest batch may still be in writing.
+    first = (before - 2) // FULL_COPY * FULL_COPY
+    return _newest(changes.where(F.col(BATCH).between(first, before - 1)), keys, BATCH)
+
+
+def start_changes(spark: SparkSession, path: str, schema: str | T.StructType) -> None:
+    """Make ``path`` readable before the first micro-batch: a batch -1 without rows."""
+    write_batch(spark.createDataFrame([], schema), path, -1)
+
+
+def write_changes(changed: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
+    """Write the rows that a micro-batch changed. Every ``FULL_COPY``-th batch adds the
+    rows of all other keys, so that reading needs few folders however long a stream runs."""
+    if batch_id and batch_id % FULL_COPY == 0:
+        old = newest_rows(changed.sparkSession, path, changed.schema, keys, before=batch_id)
+        both = old.withColumn(BATCH, F.lit(0)).unionByName(changed.withColumn(BATCH, F.lit(1)))
+        changed = _newest(both, keys, BATCH)
+    write_batch(changed, path, batch_id)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -9,12 +9,10 @@ import pytest
 from compare import diff
 from pyspark.sql import functions as F
 
-from streamlytics.operators import alerts, rolling
 from streamlytics.operators.lateness import late_rows
 from streamlytics.sources import lines
 from streamlytics.streaming import jobs, watermarked
 from streamlytics.streaming.runner import (
-    BatchVersions,
     append_files,
     finish,
     read_batches,
@@ -56,57 +54,14 @@ def replay(df, landing, cuts):
 
 
 @pytest.mark.parametrize("cuts", [[], [400], [100, 700, 1000]])
-def test_stateful_streams_match_batch_for_any_cut(spark, cuts):
-    df = readings(spark)
-    root = folder(spark, "cuts")
+def test_late_rows_match_batch_for_any_cut(spark, cuts):
+    df, root = readings(spark), folder(spark, "cuts")
     for _ in replay(df, f"{root}/landing", cuts):
         src = read_parquet_stream(spark, f"{root}/landing", SCHEMA)
-        finish(append_files(jobs.jump_alerts_stream(jobs.stream_readings(src)), f"{root}/jumps",
-                            f"{root}/ck/jumps"))
-        src = read_parquet_stream(spark, f"{root}/landing", SCHEMA)
-        finish(append_files(jobs.mean_changelog_stream(jobs.stream_readings(src)), f"{root}/means",
-                            f"{root}/ck/means"))
-        src = read_parquet_stream(spark, f"{root}/landing", SCHEMA)
         finish(watermarked.late_rows_stream(jobs.stream_readings(src), f"{root}/late",
                                             f"{root}/state", f"{root}/ck/late"))
-    base = df.select("seq", "id", "ts", "temperature")
-    assert diff(spark.read.parquet(f"{root}/jumps").collect(), alerts.jump_alerts(base).collect()) == ""
-    assert diff(spark.read.parquet(f"{root}/means").collect(), rolling.mean_changelog(base).collect()) == ""
     late = read_batches(spark, f"{root}/late").select("seq", "id", "ts", "temperature")
-    assert diff(late.collect(), late_rows(base).collect()) == ""
-
-
-@pytest.mark.parametrize("cuts", [[], [400], [100, 700, 1000]])
-def test_previous_values_and_reducers_survive_restarts(spark, cuts):
-    def folded_record(current, new):
-        # Neither commutative nor idempotent: the order and number of calls show.
-        return {"id": current["id"], "ts": current["ts"] * 2 % 1009 + new["ts"],
-                "temperature": current["temperature"] / 2 + new["temperature"]}
-
-    df, root = readings(spark), folder(spark, "previous")
-    forms = {
-        "marked": jobs.jump_alerts_first_marker_stream,
-        "text": jobs.previous_value_text_stream,
-        "reduced": lambda s: jobs.reduce_stream(s, folded_record),
-    }
-    for _ in replay(df, f"{root}/landing", cuts):
-        for name, form in forms.items():
-            src = read_parquet_stream(spark, f"{root}/landing", SCHEMA)
-            finish(append_files(form(jobs.stream_readings(src)), f"{root}/{name}", f"{root}/ck/{name}"))
-    last, marked, text, reduced = {}, [], [], []
-    kept = {}
-    for seq, sid, ts, t, _ in sorted(df.collect()):
-        if sid not in last:
-            marked.append((seq, "第一次", 0.0, 0.0))
-        elif abs(t - last[sid]) > 10:
-            marked.append((seq, sid, last[sid], t))
-        text.append((seq, sid, str(last.get(sid, 0.0))))
-        last[sid] = t
-        new = {"id": sid, "ts": ts, "temperature": t}
-        kept[sid] = folded_record(kept[sid], new) if sid in kept else new
-        reduced.append((seq, *kept[sid].values()))
-    for name, expected in (("marked", marked), ("text", text), ("reduced", reduced)):
-        assert diff(spark.read.parquet(f"{root}/{name}").collect(), expected) == ""
+    assert diff(late.collect(), late_rows(df.select("seq", "id", "ts", "temperature")).collect()) == ""
 
 
 def test_rise_timers_pending_at_end_come_from_state(spark):
@@ -150,12 +105,6 @@ def test_replayed_batch_rewrites_its_own_output(spark):
     write_batch(df, root, 3)
     write_batch(df, root, 3)
     assert read_batches(spark, root).count() == 1
-    versions = BatchVersions(spark, f"{root}/state", "k STRING, n BIGINT")
-    versions.write(spark.createDataFrame([("a", 1)], "k STRING, n BIGINT"), 0)
-    versions.write(spark.createDataFrame([("a", 2)], "k STRING, n BIGINT"), 1)
-    assert versions.read_before(1).collect()[0].n == 1
-    assert versions.read_before(5).collect()[0].n == 2
-    assert versions.read_before(0).count() == 0
 
 
 def test_quarantine_partitions_lines(spark):
