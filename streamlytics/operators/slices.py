@@ -5,8 +5,9 @@ A rolling operator needs each key's rows in order. A plain
 so a key holding a third of the data would hold a third of the work.
 
 Here one aggregate counts the rows per key first. A *heavy* key -- more than
-``slice_rows`` rows -- has its order column cut into contiguous *slices* of
-about ``slice_rows`` rows each; every other key is one slice. Windows then run
+``slice_rows`` rows -- has its order column cut at quantiles into contiguous
+*slices* of about ``slice_rows`` rows each, however uneven its values lie;
+every other key is one slice. Windows then run
 per ``(key, slice)``. What a slice needs from the rows before it is carried in
 from a summary with one row per heavy slice:
 
@@ -15,82 +16,78 @@ from a summary with one row per heavy slice:
 * look-backs (the previous row, the previous ``k`` rows) take the last rows of
   earlier slices (:func:`previous_values`, :func:`with_lookback`).
 
-Heavy keys and their slices number at most ``2 * rows / slice_rows``, so both
-small tables are broadcast with a proven bound. Without heavy keys no carry is
-computed at all and the plan is a plain window per key.
+Heavy keys and their slices number at most ``2 * rows / slice_rows``. Without
+heavy keys no carry is computed at all and the plan is a plain window per key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
 SLICE = "_slice"
 HEAVY = "_heavy"
 # Rows per slice: the most rows of one key that one task orders at a time.
 DEFAULT_SLICE_ROWS = 1 << 21
-# Upper bound on heavy keys handled by slicing (each has over slice_rows rows).
-MAX_HEAVY_KEYS = 200_000
+# Keys that are cut, and slices of a key, at most. Any further key has less than
+# this share of all rows and stays whole; further slices would only be shorter.
+MOST_HEAVY, MOST_SLICES = 100_000, 1 << 13
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 _CARRY = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
 
 
-def _name(c: str) -> str:
-    return "`" + c.replace("`", "``") + "`"
-
-
 def single_slice(df: DataFrame) -> DataFrame:
     """``df`` as one slice per key: for inputs already bounded in size, such as
     a micro-batch, pass it with ``presliced=False`` to skip the row count."""
     return df.withColumn(SLICE, F.lit(0).cast("bigint")).withColumn(HEAVY, F.lit(False))
 
 
+def _slice_of(value: Column, bounds: Column, most: int) -> Column:
+    """How many of the sorted ``bounds``, at most ``most``, lie below ``value``, by halving steps."""
+    steps = [1 << i for i in reversed(range(most.bit_length()))]
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, at + step - 1) < value, at + step).otherwise(at)
+
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), advance).cast("bigint")
+
+
 def add_slices(
     df: DataFrame, keys: list[str], order: str, slice_rows: int = DEFAULT_SLICE_ROWS
 ) -> tuple[DataFrame, bool]:
     """Add ``_slice`` and ``_heavy``; return the frame and whether any key is heavy.
 
     Heavy keys are found with one aggregate per key (partial counts combine
-    before the shuffle); their slice widths travel as a broadcast table.
+    before the shuffle). Rows with equal ``order`` are in the same slice.
     """
-    if not keys:
-        stats = df.agg(
-            F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
-        ).first()
-        if stats is None or stats["n"] <= slice_rows or stats["lo"] is None:
-            return single_slice(df), False
-        lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-        width = max(1, -(-(hi - lo + 1) // -(-n // slice_rows)))
-        sliced = df.withColumn(SLICE, F.expr(f"CAST(({_name(order)} - {lo}) DIV {width} AS BIGINT)"))
-        return sliced.withColumn(HEAVY, F.lit(True)), True
-
-    counts = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
-    )
-    heavy_rows = counts.where(F.col("_n") > slice_rows).limit(MAX_HEAVY_KEYS + 1).collect()
-    if not heavy_rows:
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = counts.where(F.col("_n") > slice_rows).orderBy(F.desc("_n")).limit(MOST_HEAVY).collect()
+    if not heavy:
         return single_slice(df), False
-    if len(heavy_rows) > MAX_HEAVY_KEYS:
-        raise ValueError(f"more than {MAX_HEAVY_KEYS} keys exceed {slice_rows} rows; raise slice_rows")
-    spark = df.sparkSession
-    schema = counts.select(*keys).schema.add("_lo", LongType()).add("_w", LongType())
-    widths = [
-        (*(r[k] for k in keys), int(r["_lo"]),
-         max(1, -(-(int(r["_hi"]) - int(r["_lo"]) + 1) // -(-int(r["_n"]) // slice_rows))))
-        for r in heavy_rows
-    ]
-    heavy = spark.createDataFrame(widths, schema)
+    parts = min(MOST_SLICES, -(-heavy[0]["_n"] // slice_rows))
+    quantiles = F.percentile_approx(
+        F.col(order).cast("bigint"), [i / parts for i in range(1, parts)], max(10_000, 10 * parts))
+    if not keys:
+        bounds = F.array(*map(F.lit, df.agg(quantiles).first()[0] or [])).cast(ArrayType(LongType()))
+        return df.withColumn(SLICE, _slice_of(F.col(order), bounds, parts)).withColumn(HEAVY, F.lit(True)), True
+
+    # Broadcast: at most MOST_HEAVY keys, and a number for each slice_rows of their rows.
+    spark, schema = df.sparkSession, df.select(*keys).schema
+    named = spark.createDataFrame([tuple(row[k] for k in keys) for row in heavy], schema)
+    sizes = {tuple(row[k] for k in keys): row["_n"] for row in heavy}
+    cuts = []
+    for row in df.join(F.broadcast(named), keys, "left_semi").groupBy(*keys).agg(quantiles.alias("_cuts")).collect():
+        key = tuple(row[k] for k in keys)
+        step = max(1, parts * slice_rows // sizes[key])  # fewer slices for the smaller ones
+        cuts.append((*key, (row["_cuts"] or [])[step - 1::step]))
+    cut = spark.createDataFrame(cuts, schema.add("_cuts", ArrayType(LongType())))
     sliced = (
-        df.join(F.broadcast(heavy), keys, "left")
-        .withColumn(HEAVY, F.col("_w").isNotNull())
-        .withColumn(
-            SLICE,
-            F.when(F.col(HEAVY), F.expr(f"CAST(({_name(order)} - _lo) DIV _w AS BIGINT)"))
-            .otherwise(F.lit(0).cast("bigint")),
-        )
-        .drop("_lo", "_w")
+        df.join(F.broadcast(cut), keys, "left").withColumn(HEAVY, F.col("_cuts").isNotNull())
+        .withColumn(SLICE, F.when(F.col(HEAVY), _slice_of(F.col(order), F.col("_cuts"), parts))
+                    .otherwise(F.lit(0).cast("bigint")))
+        .drop("_cuts")
     )
     return sliced, True
 
@@ -104,8 +101,8 @@ def _slices(
 
 
 def _carry_join(out: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    # One row per heavy slice: bounded by the slice sizing, so broadcast.
-    return out.join(F.broadcast(carry), [*keys, SLICE], "left")
+    # One row per heavy slice; the rows are already spread by the same columns.
+    return out.join(carry, [*keys, SLICE], "left")
 
 
 def running(

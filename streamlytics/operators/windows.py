@@ -12,8 +12,9 @@ from streamlytics.session import cut_lineage
 
 def window_end(ts: str = "ts", size: int = 10) -> Column:
     """End (exclusive, epoch seconds) of the epoch-aligned ``size``-second
-    tumbling window holding ``ts``; windows are half-open ``[start, end)``."""
-    return F.col(ts) - F.pmod(F.col(ts), F.lit(size)) + F.lit(size)
+    tumbling window holding ``ts``; windows are half-open ``[start, end)``.
+    NULL where it would pass 64 bits: such a ``ts`` belongs to no window."""
+    return F.try_add(F.col(ts), F.lit(size) - F.pmod(F.col(ts), F.lit(size)))
 
 
 def tumble_count_mean(
@@ -26,7 +27,7 @@ def tumble_count_mean(
     """
     return readings.groupBy(key, window_end(ts, size).alias("window_end")).agg(
         F.count(F.lit(1)).alias("n"), mean_of(value).alias("mean")
-    )
+    ).where("window_end IS NOT NULL")
 
 
 def tumble_reduce(
@@ -37,7 +38,7 @@ def tumble_reduce(
     last-arrived reading (largest ``seq``, not largest ``ts``) and the lowest value."""
     return readings.groupBy(key, window_end(ts, size).alias("window_end")).agg(
         F.max_by(F.col(ts), F.col(order)).alias(ts), F.min(value).alias(value)
-    )
+    ).where("window_end IS NOT NULL")
 
 
 def moving_count_mean(

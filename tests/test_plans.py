@@ -37,8 +37,8 @@ def test_keyed_windows_are_partitioned_and_native(spark, data_dir, build):
         assert "Python" not in plan
 
 
-def test_sliced_heavy_keys_use_bounded_broadcasts(spark, data_dir):
+def test_sliced_heavy_keys_are_never_joined_by_key_alone(spark, data_dir):
     readings = batch.sensor_readings(spark, os.path.join(data_dir, "sf0.001"))
     plan = plan_of(rolling.rolling_min_record(readings, slice_rows=97))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan  # the bounds, one row for each heavy key
+    assert all("_slice" in line for line in plan.splitlines() if "SortMergeJoin" in line)

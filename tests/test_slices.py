@@ -11,7 +11,10 @@ import os
 import pytest
 from compare import diff
 
+from pyspark.sql import functions as F
+
 from streamlytics.operators import alerts, lateness, rolling, windows
+from streamlytics.operators.slices import SLICE, add_slices
 from streamlytics.plans import batch
 
 SMALL = 97  # rows per slice: forces dozens of slices and hot keys split across them
@@ -78,3 +81,32 @@ def test_rise_chains_do_not_depend_on_bucket_size(spark, data_dir, bucket_s):
     small = alerts.rising_alerts(df, bucket_s=bucket_s, slice_rows=SMALL * 50).collect()
     assert len(whole) > 0
     assert diff(small, whole) == ""
+
+
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_a_far_out_time_does_not_fill_one_slice(spark, keys):
+    # Made-up times: a dense run, a gap, and one value at each end of 64 bits.
+    times = F.when(F.col("id") < 3000, F.col("id")).otherwise(F.col("id") * 1000)
+    df = spark.range(6000).select(F.lit("hot").alias("id"), times.alias("ts"))
+    df = df.union(spark.createDataFrame([("hot", 2**63 - 1), ("hot", -(2**63)), ("cold", 5)], df.schema))
+    sliced, heavy = add_slices(df, keys, "ts", 500)
+    sizes = sliced.groupBy(*keys, SLICE).agg(F.count("*").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    rows = sizes.where("hi > 5 OR hi < 0").orderBy("lo").collect()
+    assert heavy and len(rows) >= 12 and max(r.n for r in rows) <= 750
+    assert all(a.hi < b.lo for a, b in zip(rows, rows[1:], strict=False))
+
+
+FAR = [(1, "a", 100, 1.0), (2, "a", 10**16, 2.0), (3, "a", 101, 3.0), (4, "b", -(2**63), 4.0),
+       (5, "b", 2**63 - 1, 5.0), (6, "a", 10**16 + 1, 6.0)]
+
+
+def test_any_64_bit_event_time_is_allowed(spark):
+    df = spark.createDataFrame(FAR, "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE")
+    classes = {r.seq: r["class"] for r in lateness.lateness_classes(df).collect()}
+    # Number 5 has no window: its end is no 64-bit number. It still moves the watermark.
+    assert classes == {1: "on_time", 2: "on_time", 3: "too_late", 4: "too_late", 5: "too_late", 6: "too_late"}
+    assert sorted(r.seq for r in lateness.late_rows(df).collect()) == [3, 4, 5, 6]
+    emitted = {(r.id, r.window_end): r.fire_seq for r in lateness.window_reduce_with_lateness(df).collect()}
+    assert emitted == {("a", 110): 2, ("a", 10**16 + 10): 5}
+    means = {(r.id, r.window_end): r.n for r in windows.tumble_count_mean(df).collect()}
+    assert means == {("a", 110): 2, ("a", 10**16 + 10): 2, ("b", -(2**63) + 8): 1}
