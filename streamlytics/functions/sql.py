@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from streamlytics.functions.numeric import MEAN_DECIMAL
 from streamlytics.functions.text import string_hash_sql
 
-HASH_FUNCTION = "myhash"
+HASH_FUNCTION = "string_hash"
 TOKEN_FUNCTION = "split_tokens"
 MEAN_FUNCTION = "mean_of_states"
 

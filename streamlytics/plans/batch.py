@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions import sql as sqlfn
 from streamlytics.operators import alerts, lateness, reports, rolling, routing, windows
-from streamlytics.session import cut_lineage, run_folder
+from streamlytics.session import cut_lineage, job_folder, run_folder
 from streamlytics.sources import files, lines, topic
 from streamlytics.sources.tables import orders, read_table, readings, stream_to_table
 
@@ -176,9 +176,12 @@ def sensor_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_id_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """The registered hash function called on every sensor id in SQL."""
+    """The registered hash function called on every sensor id in SQL.
+
+    Ids repeat, so the form that hashes each id of a batch once is the faster one.
+    """
     sensor_feed(spark, folder).createOrReplaceTempView("sensor_feed")
-    fn = sqlfn.register_hash_function(spark)
+    fn = sqlfn.register_hash_function(spark, vectorized=True)
     return spark.sql(f"SELECT seq, id, {fn}(id) AS id_hash FROM sensor_feed")
 
 
@@ -367,8 +370,12 @@ def stream_table_time_view(spark: SparkSession, folder: str) -> DataFrame:
 # --- files -----------------------------------------------------------------
 
 def readings_text_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Record text lines written into hourly event-time bucket folders, read back."""
-    out = run_folder(spark, "readings_text")
+    """Record text of readings in hourly bucket folders, read back.
+
+    All runs over the tables of ``folder`` write to one place, where the files of
+    a run take that of the files before.
+    """
+    out = job_folder(spark, "readings_text", folder)
     files.write_bucketed_text(files.record_lines(sensor_feed(spark, folder)), out)
     return files.read_bucketed_text(spark, out)
 

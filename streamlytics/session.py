@@ -33,6 +33,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/streamlytics/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the checkpoint root that all runs of ``job`` over ``source`` share."""
+    return f"{checkpoint_root(spark)}/streamlytics/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` under the checkpoint root and return it with its
     lineage cut: later passes read the files instead of recomputing, and a

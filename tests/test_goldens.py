@@ -3,11 +3,14 @@ ties and disorder, late data, sustained rises, odd strings and bad lines."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from streamlytics.functions import sql as sqlfn
 from streamlytics.operators import alerts, lateness, rolling, routing, windows
+from streamlytics.plans import batch
 from streamlytics.sources import lines
 
 SAMPLE = [
@@ -229,3 +232,13 @@ def test_topic_records(spark):
     assert bad[5] == "tombstone" and bad[6] == "not_utf8" and bad[3] == "bad_id"
     encoded = {r.offset: r.value for r in topic.encode_readings(topic.decode_readings(df)).collect()}
     assert encoded == {0: "7,1780000000,21.5", 1: "8,1780000001,3.0"}
+
+
+def test_text_sink_replaces_its_files(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = batch.readings_text_sink(spark, folder)
+    rows, files = first.count(), set(first.inputFiles())
+    again = batch.readings_text_sink(spark, folder)
+    assert again.count() == rows > 0
+    assert not files & set(again.inputFiles())
+    assert {os.path.dirname(f) for f in files} == {os.path.dirname(f) for f in again.inputFiles()}
