@@ -7,8 +7,8 @@ credits each source with its target share of the window's tokens; then the
 source that is owed most gives tokens until the window is full, and a document
 is cut only where a window ends. What a source gave too much or too little
 stays on its account for the next windows. What is left of a partition, less
-than one window, goes on together with the accounts to a second pass that
-packs the rests of many partitions.
+than one window, goes on together with the accounts of its sources to a second
+pass that packs the rests of many partitions.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.session import cut_lineage
+from streamlytics.session import cut_lineage, run_folder
 
 # Runs without spaces; letters that only marks follow are a run of their own, as the
 # tokenizer cuts between the two.
@@ -38,7 +38,7 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, source string"
 )
-RESTS = PIECES + ", ids binary, credit double, pack int"
+RESTS = PIECES + ", ids binary, share double, credit double, pack int"
 RESTS_PER_PACK = 256  # partitions whose rests are packed together
 
 
@@ -90,40 +90,63 @@ def load_words(tokenizer_path: str) -> WordIds:
 
 
 class Mixer:
-    """Source queues of one partition and the tokens that each source is owed."""
-
-    def __init__(self, shares: dict[str | None, float], window: int, first_sequence: int):
-        self.slots = {source: i for i, source in enumerate(shares)}
-        # The last slot: sources without a share of their own, which have what the others leave.
-        self.shares = np.array([*shares.values(), max(0.0, 1.0 - sum(shares.values()))])
-        self.credit = np.zeros(len(self.shares))
-        self.filled = np.full(len(self.shares), -np.inf)  # 0 where a queue has documents
-        self.queues: list[deque] = [deque() for _ in self.shares]
-        self.window, self.sequence, self.waiting = window, first_sequence, 0
+    """Source queues of one partition and the tokens that each source is owed.
+
+    A source has a slot while documents of it wait. Its account holds what it is
+    owed without its share of the windows filled so far, which grows for all alike.
+    """
+
+    def __init__(self, window: int, first_sequence: int):
+        self.window, self.sequence, self.waiting, self.due = window, first_sequence, 0, 0
+        self.slots: dict[str | None, int] = {}
+        self.accounts: dict[str | None, float] = {}  # of sources without a slot
+        self.share, self.owed = np.zeros(0), np.zeros(0)  # by slot; no source: nothing is owed
+        self.queues: list[deque] = []
+        self.free: list[int] = []
         self.pieces: list[tuple] = []
 
-    def add(self, doc_id: int, source: str | None, start: int, total: int, ids: bytes) -> None:
-        slot = self.slots.get(source, len(self.slots))
+    def open(self, source: str | None, share: float) -> int:
+        if not self.free:
+            more = max(16, len(self.queues))
+            self.free = list(range(len(self.queues) + more - 1, len(self.queues) - 1, -1))
+            self.queues += [deque() for _ in range(more)]
+            self.share = np.append(self.share, np.zeros(more))
+            self.owed = np.append(self.owed, np.full(more, -np.inf))
+        slot = self.slots[source] = self.free.pop()
+        self.share[slot], self.owed[slot] = share, self.accounts.pop(source, 0.0)
+        return slot
+
+    def close(self, source: str | None) -> None:
+        slot = self.slots.pop(source)
+        self.accounts[source], self.owed[slot] = float(self.owed[slot]), -np.inf
+        self.free.append(slot)
+
+    def add(self, doc_id: int, source: str | None, share: float, start: int, total: int, ids: bytes) -> None:
+        slot = self.slots.get(source)
+        if slot is None:
+            slot = self.open(source, share)
         self.queues[slot].append((doc_id, source, start, total, ids))
-        self.filled[slot] = 0
         self.waiting += len(ids) // 4
 
     def fill(self) -> None:
         """Fill one window, or what the waiting tokens give of it."""
-        self.credit += self.shares * self.window
+        self.due += self.window
+        credit = self.owed + self.share * self.due
         offset = 0
         while offset < self.window and self.waiting:
-            slot = int(np.argmax(self.credit + self.filled))
+            slot = int(np.argmax(credit))
             queue = self.queues[slot]
             doc_id, source, start, total, ids = queue.popleft()
             n = min(len(ids) // 4, self.window - offset)
             self.pieces.append(
                 (doc_id, start, n, crc32(ids[:4 * n]), total, self.sequence, offset, source))
+            self.owed[slot] -= n
+            credit[slot] -= n
             if 4 * n < len(ids):
                 queue.appendleft((doc_id, source, start + n, total, ids[4 * n:]))
             elif not queue:
-                self.filled[slot] = -np.inf
-            self.credit[slot] -= n
+                self.close(source)
+                credit[slot] = -np.inf
             self.waiting -= n
             offset += n
         self.sequence += 1
@@ -131,41 +154,45 @@ class Mixer:
     def take_pieces(self) -> pa.RecordBatch:
         rows, self.pieces = self.pieces, []
         columns = list(zip(*rows, strict=True)) or [()] * 8
-        return _batch([*columns, [None] * len(rows), [0.0] * len(rows), [None] * len(rows)])
+        return _batch([*columns, [None] * len(rows), [0.0] * len(rows), [0.0] * len(rows), [None] * len(rows)])
 
     def rests(self, pack: int) -> pa.RecordBatch:
-        """Documents still waiting, and a row without tokens for each open account.
-
-        Such a row has the number of the account in ``start``.
-        """
-        rows = [(d, start, len(ids) // 4, None, total, None, None, source, ids, 0.0, pack)
-                for queue in self.queues for d, source, start, total, ids in queue]
-        rows += [(None, slot, 0, None, 0, None, None, None, None, float(credit), pack)
-                 for slot, credit in enumerate(self.credit) if credit]
-        return _batch(list(zip(*rows, strict=True)) or [()] * 11)
+        """Documents still waiting, the first of each source with what it is owed."""
+        rows = []
+        for slot in self.slots.values():
+            share, credit = float(self.share[slot]), float(self.owed[slot] + self.share[slot] * self.due)
+            for doc_id, source, start, total, ids in self.queues[slot]:
+                rows.append((doc_id, start, len(ids) // 4, None, total, None, None, source, ids, share,
+                             credit, pack))
+                credit = 0.0
+        return _batch(list(zip(*rows, strict=True)) or [()] * 12)
 
 
 def _batch(columns: list) -> pa.RecordBatch:
     long = pa.int64()
-    types = [long] * 7 + [pa.string(), pa.binary(), pa.float64(), pa.int32()]
+    types = [long] * 7 + [pa.string(), pa.binary(), pa.float64(), pa.float64(), pa.int32()]
     names = [part.split()[0] for part in RESTS.split(", ")]
     arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names)
 
 
-def source_shares(docs: DataFrame, most: int = 1000) -> dict[str | None, float]:
-    """Share of the text bytes of each source: what keeps the mixture as it is.
+def source_shares(docs: DataFrame, given: dict[str | None, float] | None = None) -> DataFrame:
+    """``source, share``: the target share of the tokens of every source of ``docs``.
 
-    At most ``most`` sources, the largest, have a share (and a queue) of their
-    own; documents of all others wait in one common queue, whose share is what
-    these leave of 1. They come in the order of a hash, so each has its part of it.
+    Sources that are not ``given`` one have what these leave of 1, each in
+    proportion to its text: by default the mixture stays as it is. The table is
+    written, so that Spark knows its size when it joins it to the documents.
     """
-    weights = cut_lineage(
-        docs.groupBy(docs["source"].cast("string").alias("source"))
-        .agg(F.sum(F.octet_length("text")).alias("bytes")))
-    total = weights.agg(F.sum("bytes")).first()[0] or 1
-    largest = weights.orderBy(F.desc_nulls_last("bytes"), "source").limit(most).collect()
-    return {row["source"]: (row["bytes"] or 0) / total for row in largest}
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "source_sizes")
+    named = [(source, float(share)) for source, share in (given or {}).items()]
+    left = max(0.0, 1.0 - sum(share for _, share in named))
+    fixed = F.broadcast(spark.createDataFrame(named, "name string, fixed double"))  # the caller's own few
+    (docs.groupBy(docs["source"].cast("string").alias("source"))
+     .agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"))
+     .join(fixed, F.col("source").eqNullSafe(F.col("name")), "left").write.parquet(folder))
+    sizes = spark.read.parquet(folder)
+    total = sizes.where("fixed IS NULL").agg(F.sum("bytes")).first()[0] or 1
+    return sizes.select("source", F.coalesce("fixed", F.col("bytes") * (left / total)).alias("share"))
 
 
 def pack_documents(
@@ -184,24 +211,23 @@ def pack_documents(
     lie in exactly one piece. All sequences are full but one for each
     ``RESTS_PER_PACK`` partitions.
 
-    ``shares`` gives each source's target share of the tokens, and sources that
-    it does not name share what is left of 1; by default the sources keep their
-    own. Reads ``doc_id``, ``source`` and ``text`` and
+    ``shares`` gives sources a target share of the tokens, and those that it does
+    not name have their part of what is left of 1; by default all sources keep
+    their own. There may be any number of sources. Reads ``doc_id``, ``source`` and ``text`` and
     ignores other columns. A null or empty text is a document of the end id
     alone; null sources are a source of their own; repeated rows are packed as
     often as they come; an empty table gives no rows.
     """
-    targets = source_shares(docs) if shares is None else shares
     end = np.array([end_id], "<u4").tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = load_words(tokenizer_path)
         partition = TaskContext.get().partitionId()
-        mixer = Mixer(targets, window, partition << 32)
+        mixer = Mixer(window, partition << 32)
         for batch in batches:
-            for doc_id, source, text in zip(*batch.columns, strict=True):
+            for doc_id, source, text, share in zip(*batch.columns, strict=True):
                 ids = words.text(text.as_py() or "") + end
-                mixer.add(doc_id.as_py(), source.as_py(), 0, len(ids) // 4, ids)
+                mixer.add(doc_id.as_py(), source.as_py(), share.as_py(), 0, len(ids) // 4, ids)
                 while mixer.waiting >= 256 * window:
                     mixer.fill()
             yield mixer.take_pieces()
@@ -212,21 +238,24 @@ def pack_documents(
 
     def pack_rests(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: (r["doc_id"] or 0, r["start"]))
-        mixer = Mixer(targets, window, (1 << 30 | rows[0]["pack"]) << 32)
+        mixer = Mixer(window, (1 << 30 | rows[0]["pack"]) << 32)
         for r in rows:
-            if r["length"]:
-                mixer.add(r["doc_id"], r["source"], r["start"], r["doc_tokens"], r["ids"])
-            else:
-                mixer.credit[r["start"]] += r["credit"]
+            mixer.add(r["doc_id"], r["source"], r["share"], r["start"], r["doc_tokens"], r["ids"])
+            mixer.owed[mixer.slots[r["source"]]] += r["credit"]
         while mixer.waiting:
             mixer.fill()
         return pa.Table.from_batches([mixer.take_pieces()])
 
-    columns = [docs["doc_id"].cast("long").alias("doc_id"),
-               docs["source"].cast("string").alias("source"), docs["text"].alias("text")]
-    # The order matters too: a partition receives the rows of one input file after another.
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"),
+                       docs["source"].cast("string").alias("source"), docs["text"].alias("text"))
+    targets = source_shares(docs, shares)
+    # Each source is in every partition, and comes at all times there: a partition
+    # receives the rows of one input file after another. Repeats are told apart by row.
     place = F.xxhash64("doc_id", "text")
-    mixed = docs.select(*columns).repartition(place).sortWithinPartitions(place)
+    mixed = (
+        rows.withColumn("turn", F.xxhash64(place, F.monotonically_increasing_id()))
+        .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+        .repartition(place).sortWithinPartitions("turn").select("doc_id", "source", "text", "share"))
     packed = cut_lineage(mixed.mapInArrow(pack_partition, RESTS))
     rests = packed.where("pack IS NOT NULL").groupBy("pack").applyInArrow(pack_rests, RESTS)
     names = [part.split()[0] for part in PIECES.split(", ")]

@@ -111,7 +111,7 @@ def test_packing_mixes_sorted_sources(spark):
 
 def test_packing_keeps_the_share_of_many_small_sources(spark):
     path = tokenizer("word_bpe_49k.json")
-    # One source of 2,000 documents and 2,000 of one; the last thousand have no queue of their own.
+    # One source of 2,000 documents and 2,000 of one.
     docs = docs_of(spark, ["one two three four"] * 4000).withColumn(
         "source", F.when(F.col("doc_id") < 2000, "a").otherwise(F.format_string("t%04d", F.col("doc_id"))))
     pieces = pack_documents(docs, path, 20).where("doc_id >= 3000")
@@ -119,6 +119,20 @@ def test_packing_keeps_the_share_of_many_small_sources(spark):
     assert abs((half or 0) / 5000 - 0.5) < 0.1
 
 
+def test_packing_gives_each_of_many_sources_its_own_share(spark):
+    path = tokenizer("word_bpe_49k.json")
+    # 2,000 sources of four documents; those with an even number are owed three times as much.
+    docs = docs_of(spark, ["one two three four"] * 8000).withColumn(
+        "source", (F.col("doc_id") % 2000).cast("string"))
+    shares = {str(i): (0.00075 if i % 2 == 0 else 0.00025) for i in range(2000)}
+    pieces = pack_documents(docs.coalesce(1), path, 2000, shares=shares)
+    # Until the even ones run out, they give most tokens of the first window of each partition.
+    first = pieces.where("sequence_id % 4294967296 = 0 AND sequence_id < 1 << 40")
+    even = first.where("source % 2 = 0").agg(F.sum("length")).first()[0]
+    assert even / first.agg(F.sum("length")).first()[0] > 0.7
+    assert pieces.agg(F.sum("length")).first()[0] == 8000 * 5
+
+
 def test_fingerprints_test_equality_and_locate_edits(spark):
     lines = [f"Line number {i}.\n" for i in range(40)]
     edited = [*lines[:20], "Another line.\n", *lines[21:]]
