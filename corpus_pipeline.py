@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, folder)`` and returns the documents that go on,
 with the columns of the table ``documents``; the last returns the pieces of the
 packed sequences. ``folder`` holds the tables, of which the quality classifier
-reads ``labels``.
+reads ``labels``. Further columns go along, whatever their names. Repeated rows
+and null texts are documents like others; tables without rows give none.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from streamlytics.llm.queries import table, tokenizer_file
 from streamlytics.session import run_folder
 
 
-def _others(docs: DataFrame) -> list[Column]:
-    return [docs[c] for c in docs.columns if c != "doc_id"]
+def _document(docs: DataFrame) -> Column:
+    """All columns of a row in one, so that none can clash with a stage's own."""
+    return F.struct(*[docs[c] for c in docs.columns]).alias("document")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier finds likelier good than bad."""
     weights = fit_quality(docs, table(spark, folder, "labels"))
-    scored = score_quality(docs, weights, *_others(docs))
-    return scored.where("score >= 0.5").select(docs.columns)
+    return score_quality(docs, weights, _document(docs)).where("score >= 0.5").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +37,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     A text in a language that the corpus does not teach counts as the nearest one and stays.
     """
-    found = predict_languages(docs, fit_languages(docs), *_others(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = predict_languages(docs, fit_languages(docs), _document(docs))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +51,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mixture of sources wants it, once at least."""
     copies = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = F.explode(F.array_repeat(F.lit(1), F.greatest(F.lit(1), F.coalesce("copies", F.lit(1)))))
-    return docs.join(copies, "doc_id", "left").withColumn("copy", repeated).select(docs.columns)
+    times = F.greatest(F.lit(1), F.coalesce("copies", F.lit(1)))
+    return (docs.select("doc_id", _document(docs)).join(copies, "doc_id", "left")
+            .select(F.explode(F.array_repeat("document", times)).alias("document")).select("document.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
