@@ -116,7 +116,8 @@ def rolling_min_reduce(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_reducer_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The sample two-record reducer applied per sensor in arrival order."""
-    return rolling.reduce_per_key(sensor_readings(spark, folder), rolling.min_reducer, associative=True)
+    return rolling.reduce_per_key(
+        sensor_readings(spark, folder), rolling.min_reducer, merge=rolling.min_reducer)
 
 
 def lines_rolling_min(spark: SparkSession, folder: str) -> DataFrame:

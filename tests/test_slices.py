@@ -68,12 +68,31 @@ def test_event_time_watermark_sliced(spark, data_dir):
 def test_user_reducer_sliced(spark, data_dir):
     df = batch.sensor_readings(spark, os.path.join(data_dir, "sf0.001"))
     whole = rolling.reduce_per_key(df, rolling.min_reducer).collect()
-    sliced = rolling.reduce_per_key(df, rolling.min_reducer, slice_rows=SMALL, associative=True).collect()
+    sliced = rolling.reduce_per_key(df, rolling.min_reducer, slice_rows=SMALL,
+                                    merge=rolling.min_reducer).collect()
     expected = rolling.rolling_min_reduce(df).collect()
     assert diff(whole, expected) == ""
     assert diff(sliced, expected) == ""
 
 
+def test_reducer_with_its_own_merge_sliced(spark):
+    # Counts readings: a result is no reading, so two results merge by another rule.
+    def count(current, new):
+        return {"id": new["id"], "n": current["n"] + 1, "ts": new["ts"]}
+
+    def merge(first, second):
+        return {"id": second["id"], "n": first["n"] + second["n"], "ts": second["ts"]}
+
+    key = F.when(F.col("id") % 3 > 0, "hot").otherwise("other")
+    df = spark.range(300).select(F.col("id").alias("seq"), key.alias("id"), F.lit(1).alias("n"), F.col("id").alias("ts"))
+    got = {r.seq: (r.n, r.ts) for r in rolling.reduce_per_key(df, count, slice_rows=30, merge=merge).collect()}
+    seen, expected = {}, {}
+    for seq in range(300):
+        seen[seq % 3 > 0] = seen.get(seq % 3 > 0, 0) + 1
+        expected[seq] = (seen[seq % 3 > 0], seq)
+    assert got == expected
+
+
 @pytest.mark.parametrize("bucket_s", [10, 25, 600])
 def test_rise_chains_do_not_depend_on_bucket_size(spark, data_dir, bucket_s):
     df = batch.sensor_readings(spark, os.path.join(data_dir, "sf0.01"))
