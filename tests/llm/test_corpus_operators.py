@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from streamlytics.llm import components
 from streamlytics.llm.chat_format import format_turns, read_back, unescape
 from streamlytics.llm.components import connected_components
 from streamlytics.llm.jaccard_join import SignatureTree, bitmap, near_duplicates, shingles
@@ -232,6 +233,18 @@ def test_components_of_a_long_path(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
+def test_components_of_shuffled_paths_take_few_rounds(spark, monkeypatch):
+    ids = list(range(1600))
+    random.Random(1).shuffle(ids)
+    links = [*zip(ids, ids[1:], strict=False), (5000, 5001), (5001, 5000), (5002, 5001)]
+    rounds = []
+    cut = components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 for i in ids} | {5000 + i: 5000 for i in range(3)}
+    assert len(found) == 1603 and len(rounds) <= 20
+
+
 def test_mixing_meets_weights(spark):
     docs = docs_of(spark, sentences(6, ["up", "down", "left"], 200) + sentences(7, ["red", "blue"], 100))
     docs = docs.withColumn("source", F.when(F.col("doc_id") % 10 == 0, None)
