@@ -1,7 +1,8 @@
 """Deterministic sharded writer and reader of web archives (WARC 1.1).
 
-Records are sorted by page across shards. A shard file is closed once its
-compressed size reaches a limit, each record being a gzip member of its own.
+Records are sorted by page across shards, whose bounds follow from the sizes of
+all pages alone: the same pages always give the same files. A file is closed once
+its compressed size reaches a limit, each record being a gzip member of its own.
 Files are written under temporary names and moved when they are complete; the
 manifest, written last, lists those that count, so that repeated or failed
 tasks leave nothing in the archive. Folders may be in any store that
@@ -29,9 +30,31 @@ RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string,
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def records_in_order(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """``page_id, url, digest, payload_bytes, html, refers_to`` of all pages, sorted by page
-    across partitions.
+SPANS = 1 << 16  # of page ids; each is in one shard
+
+
+def with_shards(rows: DataFrame, pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``rows`` with the number of their ``shard``, and how many shards there are.
+
+    Shards are runs of page ids with about ``shard_bytes`` of html each, cut
+    between ``SPANS`` spans of equal width.
+    """
+    ends = pages.agg(F.min("page_id"), F.max("page_id")).first()
+    width = ((ends[1] or 0) - (ends[0] or 0)) // SPANS + 1
+    span = F.expr(f"page_id DIV {width}L")
+    sizes = pages.groupBy(span.alias("span")).agg(F.sum(F.octet_length("html"))).collect()
+    shards, size = [], 0
+    for number, more in sorted(tuple(row) for row in sizes if row[0] is not None):
+        shards.append((number, size // shard_bytes))
+        size += more or 0
+    table = rows.sparkSession.createDataFrame(shards, "span long, shard long")  # SPANS rows at most
+    placed = rows.withColumn("span", span).join(F.broadcast(table), "span", "left").drop("span")
+    return placed.fillna(0, ["shard"]), size // shard_bytes + 1
+
+
+def records_in_order(pages: DataFrame, shard_bytes: int, least_bytes: int = 1000) -> DataFrame:
+    """``page_id, url, digest, payload_bytes, html, refers_to, shard`` of all pages, sorted by
+    page within each shard and with every shard in one partition.
 
     Of equal payloads of ``least_bytes`` or more, all but that of the largest
     ``page_id`` refer to it. Such a page has a row without ``html`` right before
@@ -47,10 +70,11 @@ def records_in_order(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
             .where("copies > 1").select("digest", "refers_to"))
     revisits = large.join(kept, "digest").where(
         "refers_to IS NOT NULL AND NOT page_id <=> refers_to").distinct()
-    return (rows.withColumn("refers_to", F.lit(None).cast("long"))
-            .unionByName(revisits, allowMissingColumns=True)
-            .repartitionByRange("page_id", "url")
-            .sortWithinPartitions("page_id", "url", F.col("html").isNotNull()))
+    records, shards = with_shards(
+        rows.withColumn("refers_to", F.lit(None).cast("long"))
+        .unionByName(revisits, allowMissingColumns=True), pages, shard_bytes)
+    return (records.repartition(shards, "shard")
+            .sortWithinPartitions("shard", "page_id", "url", F.col("html").isNotNull(), "digest"))
 
 
 def record(page_id: int | None, url: str | None, digest: str, payload_bytes: int,
@@ -73,18 +97,22 @@ def record(page_id: int | None, url: str | None, digest: str, payload_bytes: int
 
 
 class ShardWriter:
-    """Writes the records of one task into numbered files of limited size."""
+    """Writes the records of one task into numbered files of limited size for each shard."""
 
-    def __init__(self, folder: str, shard: int, attempt: int, most_bytes: int):
+    def __init__(self, folder: str, attempt: int, most_bytes: int):
         self.store, self.folder = FileSystem.from_uri(folder)
         self.store.create_dir(self.folder)
-        self.shard, self.attempt, self.most_bytes = shard, attempt, most_bytes
+        self.attempt, self.most_bytes, self.shard, self.number = attempt, most_bytes, None, 0
         self.done: list[tuple[str, int, int]] = []
         self.out = None
 
-    def write(self, data: bytes) -> None:
+    def write(self, data: bytes, shard: int) -> None:
+        if shard != self.shard:
+            self.close()
+            self.shard, self.number = shard, 0
         if self.out is None:
-            self.name = f"pages-{self.shard:06d}-{len(self.done):04d}.warc.gz"
+            self.name = f"pages-{shard:06d}-{self.number:04d}.warc.gz"
+            self.number += 1
             self.part = f"{self.folder}/_{self.name}.{self.attempt}"
             self.out, self.records, self.size = self.store.open_output_stream(
                 self.part, compression=None), 0, 0
@@ -103,20 +131,21 @@ class ShardWriter:
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z",
-                  file_bytes: int = 256 << 20) -> None:
+                  file_bytes: int = 256 << 20, shard_bytes: int = 16 << 20) -> None:
     """Write one record for each row of ``pages`` (``page_id, url, html``) below ``folder``.
 
+    A task writes shards of about ``shard_bytes`` of html, one after another.
     Null html is an empty payload; repeated rows are written as often as they
     come; other columns are ignored; an empty table gives an empty manifest.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        shard = ShardWriter(folder, task.partitionId(), task.taskAttemptId(), file_bytes)
+        shard = ShardWriter(folder, task.taskAttemptId(), file_bytes)
         page, targets = None, {}
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                page_id, url, digest, size, html, refers_to = (value.as_py() for value in row)
+                page_id, url, digest, size, html, refers_to, number = (value.as_py() for value in row)
                 if (page_id, url) != page:
                     page, targets = (page_id, url), {}
                 if html is None:
@@ -124,7 +153,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
                     continue
                 target = targets.get(digest)
                 shard.write(record(page_id, url, digest, size, html if target is None else None,
-                                   target, date))
+                                   target, date), number)
         shard.close()
         columns = list(zip(*shard.done, strict=True)) or [()] * 3
         yield pa.RecordBatch.from_arrays(
@@ -132,7 +161,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
                                             strict=True)],
             ["file", "records", "compressed_bytes"])
 
-    records_in_order(pages).mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")
+    records_in_order(pages, shard_bytes).mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")
 
 
 def _page(urn: bytes | None) -> int | None:
@@ -177,4 +206,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                              zip(zip(*rows, strict=True), types, strict=True)], names)
 
     manifest = spark.read.schema(MANIFEST).json(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    # File names are few bytes: without a number, Spark would read all files in one task.
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, RECORDS)

@@ -349,6 +349,18 @@ def test_archive_round_trip(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_archives_of_the_same_pages_are_the_same(spark, tmp_path):
+    pages = [(i * i, f"http://p/{i % 50}", f"<p>{i % 70}</p>" * (i % 90)) for i in range(600)] * 2
+    table = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, shard int")
+    folders = [tmp_path / "one", tmp_path / "two"]
+    for folder, rows in zip(folders, (table.repartition(3), table.repartition(7)), strict=True):
+        write_archive(rows, str(folder), file_bytes=4000, shard_bytes=30_000)
+    one, two = [{f.name: f.read_bytes() for f in folder.glob("*.gz")} for folder in folders]
+    assert one == two and len({name[:12] for name in one}) > 10
+    read = read_archive(spark, str(folders[0]))
+    assert read.rdd.getNumPartitions() == len(one) and read.count() == 1200
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 
