@@ -84,7 +84,8 @@ def test_reducer_with_its_own_merge_sliced(spark):
         return {"id": second["id"], "n": first["n"] + second["n"], "ts": second["ts"]}
 
     key = F.when(F.col("id") % 3 > 0, "hot").otherwise("other")
-    df = spark.range(300).select(F.col("id").alias("seq"), key.alias("id"), F.lit(1).alias("n"), F.col("id").alias("ts"))
+    df = spark.range(300).select(
+        F.col("id").alias("seq"), key.alias("id"), F.lit(1).alias("n"), F.col("id").alias("ts"))
     got = {r.seq: (r.n, r.ts) for r in rolling.reduce_per_key(df, count, slice_rows=30, merge=merge).collect()}
     seen, expected = {}, {}
     for seq in range(300):
