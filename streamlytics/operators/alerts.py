@@ -23,6 +23,16 @@ FIRST_MARKER = "第一次"
 RISE_MESSAGE_PARTS = ("传感器", "的温度连续", "秒连续上升")
 
 
+def jumped_readings(
+    readings: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
+    value: str = "temperature", slice_rows: int = DEFAULT_SLICE_ROWS,
+) -> DataFrame:
+    """Whole readings that differ from the key's previous one by more than ``threshold``,
+    with the previous value as ``prev_<value>``."""
+    p = previous_values(readings, [key], order, [value], slice_rows)
+    return p.where(F.col("has_prev") & (F.abs(F.col(value) - F.col(f"prev_{value}")) > F.lit(threshold)))
+
+
 def jump_alerts(
     readings: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
     value: str = "temperature", slice_rows: int = DEFAULT_SLICE_ROWS,
@@ -30,10 +40,8 @@ def jump_alerts(
     """``seq, id, previous, current`` whenever a reading differs from the key's
     previous one by more than ``threshold`` (double arithmetic). The first
     reading is silent; the previous value advances on every reading."""
-    p = previous_values(readings, [key], order, [value], slice_rows)
-    prev, cur = F.col(f"prev_{value}"), F.col(value)
-    return p.where(F.col("has_prev") & (F.abs(cur - prev) > F.lit(threshold))).select(
-        order, key, prev.alias("previous"), cur.alias("current")
+    return jumped_readings(readings, threshold, key, order, value, slice_rows).select(
+        order, key, F.col(f"prev_{value}").alias("previous"), F.col(value).alias("current")
     )
 
 

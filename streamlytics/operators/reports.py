@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlytics.functions.numeric import mean_of
-from streamlytics.operators.alerts import jump_alerts, rising_alerts
+from streamlytics.functions.numeric import exact, mean_of
+from streamlytics.operators.alerts import jump_alerts, jumped_readings, rising_alerts
 from streamlytics.operators.lateness import with_prior_max
-from streamlytics.operators.slices import DEFAULT_SLICE_ROWS, previous_values
+from streamlytics.operators.slices import DEFAULT_SLICE_ROWS, previous_values, running
 from streamlytics.sources.lines import (
     REASON_FIELDS,
     REASON_TEMPERATURE,
@@ -53,6 +53,82 @@ def sensor_outages(
     )
 
 
+def sensor_incidents(
+    readings: DataFrame, quiet_s: int = 60, slice_rows: int = DEFAULT_SLICE_ROWS
+) -> DataFrame:
+    """Jump and sustained-rise alerts of each sensor, grouped into incidents.
+
+    An incident ends when its sensor raises no alert for more than ``quiet_s``
+    seconds of event time. ``id, start_ts, end_ts, jumps, rises, max_change``:
+    the alerts of each kind and the largest jump (NULL without jumps).
+    """
+    change = F.abs(F.col("temperature") - F.col("prev_temperature"))
+    jumps = jumped_readings(readings, slice_rows=slice_rows).select("id", "ts", change.alias("change"))
+    rises = rising_alerts(readings, slice_rows=slice_rows).select(
+        "id", F.col("fire_ts").alias("ts"), F.lit(None).cast("double").alias("change"))
+    # One row for each second with alerts, so that their order within it cannot matter.
+    seconds = jumps.unionByName(rises).groupBy("id", "ts").agg(
+        F.count("change").alias("jumps"), F.count_if(F.col("change").isNull()).alias("rises"),
+        F.max("change").alias("change"))
+    gap = F.coalesce(F.try_subtract("ts", "prev_ts") > quiet_s, F.lit(True))
+    starts = previous_values(seconds, ["id"], "ts", ["ts"], slice_rows).withColumn("starts", gap)
+    numbered = running(starts, ["id"], "ts", {"incident": ("count", F.when(F.col("starts"), 1))}, slice_rows)
+    return numbered.groupBy("id", "incident").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("jumps").alias("jumps"),
+        F.sum("rises").alias("rises"), F.max("change").alias("max_change")).drop("incident")
+
+
+def hourly_exposure(
+    readings: DataFrame, limit: float = 30.0, hold_s: int = 60, slice_rows: int = DEFAULT_SLICE_ROWS
+) -> DataFrame:
+    """Per sensor and UTC hour: seconds observed, seconds above ``limit`` and the time-weighted mean.
+
+    A reading holds until the sensor's next event time, for ``hold_s`` seconds at
+    most; of readings at the same time the last to arrive counts. Holds are split
+    at the hour. An hour whose start lies outside 64 bits is left out.
+    """
+    latest = readings.groupBy("id", "ts").agg(F.max_by("temperature", "seq").alias("temperature"))
+    # Backwards in time, the previous row is the next reading.
+    backwards = latest.withColumn("back", F.bitwise_not("ts"))
+    gap = F.coalesce(F.try_subtract("prev_ts", "ts"), F.lit(hold_s))
+    held = previous_values(backwards, ["id"], "back", ["ts"], slice_rows).select(
+        "id", "ts", "temperature", F.least(gap, F.lit(hold_s)).alias("held"),
+        F.pmod("ts", F.lit(3600)).alias("second"))
+    here = F.least("held", 3600 - F.col("second"))
+    start = F.try_subtract("ts", "second")
+    parts = held.select("id", "temperature", F.explode(F.array(
+        F.struct(start.alias("hour_start"), here.alias("s")),
+        F.struct(F.try_add(start, F.lit(3600)).alias("hour_start"), (F.col("held") - here).alias("s")),
+    )).alias("part")).select("id", "temperature", "part.*").where("s > 0 AND hour_start IS NOT NULL")
+    decimal, seconds = exact("temperature"), F.sum("s")
+    # Decimals add up to the same sum in any order; values that do not fit one are summed as doubles.
+    total = F.when(F.count(decimal) == F.count("s"), F.sum(decimal * F.col("s")).cast("double")).otherwise(
+        F.sum(F.col("temperature") * F.col("s")))
+    return parts.groupBy("id", "hour_start").agg(
+        seconds.alias("seconds"),
+        F.sum(F.when(F.col("temperature") > limit, F.col("s")).otherwise(0)).alias("hot_seconds"),
+        (total / seconds).alias("mean"))
+
+
+def hourly_sales(deliveries: DataFrame) -> DataFrame:
+    """Per category and UTC hour of ordering, each order counted once as first delivered:
+    ``hour, category, orders, qty``, the ``change`` since the hour before, the running
+    ``total`` and the category's ``place`` in that hour (equal quantities share one)."""
+    known = deliveries.where("category IS NOT NULL AND qty IS NOT NULL").select(
+        "seq", "order_id", "category", F.col("qty").cast("bigint").alias("qty"),
+        F.floor(F.unix_seconds("placed_at") / 3600).alias("h"))
+    first = known.groupBy("order_id").agg(F.min_by(F.struct("category", "qty", "h"), "seq").alias("o"))
+    hours = first.groupBy("o.category", "o.h").agg(F.count(F.lit(1)).alias("orders"), F.sum("o.qty").alias("qty"))
+    # From here on there is one row for each category and hour.
+    by_hour = Window.partitionBy("category").orderBy("h")
+    before = F.when(F.lag("h").over(by_hour) == F.col("h") - 1, F.lag("qty").over(by_hour)).otherwise(0)
+    place = F.rank().over(Window.partitionBy("h").orderBy(F.desc("qty")))
+    return hours.select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "category", "orders", "qty",
+        (F.col("qty") - before).alias("change"), F.sum("qty").over(by_hour).alias("total"),
+        place.cast("bigint").alias("place"))
+
+
 def redelivery_audit(deliveries: DataFrame) -> DataFrame:
     """Per category, the live total over all deliveries against the total that
     counts each ``order_id`` once, as first delivered."""

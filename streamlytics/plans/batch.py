@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlytics.functions import sql as sqlfn
-from streamlytics.operators import alerts, lateness, reports, rolling, routing, windows
+from streamlytics.operators import alerts, history, lateness, reports, rolling, routing, windows
 from streamlytics.session import cut_lineage, job_folder, run_folder
 from streamlytics.sources import files, lines, topic
 from streamlytics.sources.tables import orders, read_table, readings, stream_to_table
+from streamlytics.streaming.runner import merge_table, newest_rows
 
 
 
@@ -157,6 +158,35 @@ def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sensor_outages(sensor_feed(spark, folder))
 
 
+def sensor_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Jump and sustained-rise alerts of each sensor grouped into incidents."""
+    return reports.sensor_incidents(sensor_readings(spark, folder))
+
+
+def hourly_exposure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and hour: time observed, time above 30 degrees, time-weighted mean."""
+    return reports.hourly_exposure(sensor_readings(spark, folder))
+
+
+def hourly_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per category and hour of ordering, each order counted once."""
+    return reports.hourly_sales(read_table(spark, folder, "order_feed"))
+
+
+def measurement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measurement once, whichever of the three channels delivered it and how often.
+
+    All runs over the tables of ``folder`` keep one history table, to which a
+    run adds what is new.
+    """
+    merged = history.measurements(
+        feed=sensor_feed(spark, folder), lines=read_table(spark, folder, "reading_lines"),
+        records=read_table(spark, folder, "topic_messages"))
+    path = job_folder(spark, "measurement_history", folder)
+    merge_table(merged, path, history.KEYS)
+    return newest_rows(spark, path, merged.schema, history.KEYS)
+
+
 def order_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far redelivered orders inflate each category's live total."""
     return reports.redelivery_audit(read_table(spark, folder, "order_feed"))
@@ -333,6 +363,11 @@ def quarantined_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.quarantined_lines(lines.check_reading_lines(read_table(spark, folder, "reading_lines")))
 
 
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the quarantined lines that only differ in notation."""
+    return lines.repaired_readings(quarantined_reading_lines(spark, folder))
+
+
 def parse_int_lines(spark: SparkSession, folder: str) -> DataFrame:
     """32-bit integers parsed from the integer line stream."""
     return lines.parse_int_lines(read_table(spark, folder, "int_lines"))
@@ -348,6 +383,12 @@ def topic_readings_decode(spark: SparkSession, folder: str) -> DataFrame:
     return topic_readings(spark, folder)
 
 
+def topic_current_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The current reading of each topic key that has one."""
+    newest = topic.newest_by_key(read_table(spark, folder, "topic_messages"))
+    return newest.where(~F.col("gone")).select("partition", "offset", "id", "timestamp", "tempture")
+
+
 def topic_readings_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded readings encoded back into CSV records."""
     return topic.encode_readings(topic_readings(spark, folder))

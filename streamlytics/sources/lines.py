@@ -18,6 +18,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Characters at or below U+0020, as the JVM's String.trim removes them.
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# A date and time of day in ASCII digits.
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # An optional sign, then decimal digits of any script (Unicode category Nd).
 UNICODE_INTEGER_PATTERN = r"^[+-]?\p{Nd}+\z"
 
@@ -40,7 +42,12 @@ def finite_number(c: Column) -> Column:
 
 
 
-def check_reading_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+def utc_seconds(c: Column) -> Column:
+    """Epoch seconds of a UTC time written ``yyyy-MM-ddTHH:mm:ss``; NULL for anything else."""
+    return F.when(c.rlike(TIME_PATTERN), F.unix_seconds(F.concat(c, F.lit("Z")).try_cast("timestamp")))
+
+
+def check_reading_lines(lines: DataFrame, line: str = "line", lenient: bool = False) -> DataFrame:
     """Split each line at every comma (no quoting, no trimming of id or ts) and
     type fields 0-2; extra fields are ignored.
 
@@ -48,19 +55,29 @@ def check_reading_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     else the first failed check -- ``too_few_fields``, ``bad_ts`` (field 1 not
     a 64-bit integer) or ``bad_temperature`` (field 2, trimmed of characters at
     or below U+0020, not a finite number).
+
+    ``lenient`` also reads three other notations: semicolons between the fields
+    of a line without a comma, characters at or below U+0020 around the time, and
+    a time as :func:`utc_seconds` reads it. Valid lines mean the same either way.
     """
+    text = F.col(line)
+    parts = F.split(text, ",", -1)
+    if lenient:
+        parts = F.when(F.contains(text, F.lit(",")), parts).otherwise(F.split(text, ";", -1))
     # Each expensive step is its own projection, so every regex runs once per line.
-    split = lines.select("*", F.split(F.col(line), ",", -1).alias("_parts"))
+    split = lines.select("*", parts.alias("_parts"))
+    time = F.get("_parts", 1)
     fields = split.select(
         "*",
         F.get("_parts", 0).alias("id"),
-        F.get("_parts", 1).alias("_f1"),
+        (F.regexp_replace(time, CONTROL_EDGES, "") if lenient else time).alias("_f1"),
         F.regexp_replace(F.get("_parts", 2), CONTROL_EDGES, "").alias("_f2"),
         F.size("_parts").alias("_n"),
     )
-    typed = fields.select(
-        "*", integer_field(F.col("_f1")).alias("ts"), finite_number(F.col("_f2")).alias("temperature")
-    )
+    ts = integer_field(F.col("_f1"))
+    if lenient:
+        ts = F.coalesce(ts, utc_seconds(F.col("_f1")))
+    typed = fields.select("*", ts.alias("ts"), finite_number(F.col("_f2")).alias("temperature"))
     reason = (
         F.when(F.col("_n") < 3, F.lit(REASON_FIELDS))
         .when(F.col("ts").isNull(), F.lit(REASON_TS))
@@ -79,6 +96,12 @@ def quarantined_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("seq", "file_name", "line", "reason")
 
 
+def repaired_readings(quarantined: DataFrame) -> DataFrame:
+    """Readings ``seq, id, ts, temperature`` of those invalid lines that only differ in notation."""
+    lines = quarantined.select("seq", "line")
+    return valid_readings(check_reading_lines(lines, lenient=True))
+
+
 def fail_on_invalid(checked: DataFrame, what: str = "line") -> DataFrame:
     """Fail the job at an invalid row instead of setting it aside.
 

@@ -78,6 +78,24 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     )
 
 
+ORDER = ["timestamp", "partition", "offset"]  # append time, then place in the topic
+
+
+def newest_by_key(records: DataFrame) -> DataFrame:
+    """``key``, the newest record that sets or deletes its reading (``partition, offset,
+    id, timestamp, tempture``) and ``gone``: whether that record is a tombstone.
+
+    Records without a key or with an invalid value change nothing. An aggregate,
+    so it works on batch tables and, in update mode, on streams.
+    """
+    checked = check_topic_records(records).where(
+        F.col("key").isNotNull() & (F.col("reason").isNull() | (F.col("reason") == "tombstone")))
+    reading = F.struct("partition", "offset", F.col("decoded_id").alias("id"),
+                       F.col("decoded_timestamp").alias("timestamp"), "tempture",
+                       F.col("value").isNull().alias("gone"))
+    return checked.groupBy("key").agg(F.max_by(reading, F.struct(*ORDER)).alias("r")).select("key", "r.*")
+
+
 def encoded_value(id_col: str = "id", ts_col: str = "timestamp", temp_col: str = "tempture") -> Column:
     """``id,timestamp,tempture`` as CSV text: plain integers and the shortest
     round-trip decimal of the temperature, no quotes."""

@@ -19,8 +19,10 @@ from streamlytics.sources import lines as line_checks
 from streamlytics.sources import topic
 from streamlytics.streaming import processors
 from streamlytics.streaming.runner import (
+    BATCH,
     append_files,
     newest_rows,
+    read_batches,
     start_changes,
     trigger,
     use_rocksdb,
@@ -34,6 +36,9 @@ ORDER_FEED_SCHEMA = (
     "seq BIGINT, order_id BIGINT, category STRING, qty INT, placed_at TIMESTAMP, received_at TIMESTAMP"
 )
 TOPIC_SCHEMA = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
+REPAIRED = -1  # stands for the batch id of repaired readings
+READINGS_SCHEMA = f"seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE, {BATCH} BIGINT"
+QUARANTINE_SCHEMA = f"seq BIGINT, file_name STRING, line STRING, reason STRING, {BATCH} BIGINT"
 TEXT_LINES_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
 
 
@@ -76,6 +81,21 @@ def ingest_lines(
     return trigger(writer, processing_time).start()
 
 
+def repair_quarantine(spark: SparkSession, readings_path: str, quarantine_path: str) -> None:
+    """Add the readings that a second, more lenient look recovers from the quarantine
+    of :func:`ingest_lines` to its readings table, each once however often this runs."""
+    left = open_quarantine(spark, readings_path, quarantine_path)
+    line_checks.repaired_readings(left).write.mode("append").parquet(f"{readings_path}/{BATCH}={REPAIRED}")
+
+
+def open_quarantine(spark: SparkSession, readings_path: str, quarantine_path: str) -> DataFrame:
+    """The lines still in quarantine. A line leaves it in the moment in which its reading
+    is in the readings table: both follow from one write, and no file is rewritten."""
+    done = read_batches(spark, readings_path, READINGS_SCHEMA).where(F.col(BATCH) == REPAIRED).select("seq")
+    lines = read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop(BATCH)
+    return lines.join(done, "seq", "left_anti")
+
+
 def valid_line_readings(lines: DataFrame) -> DataFrame:
     """Typed readings of the valid lines of a line stream."""
     return line_checks.valid_readings(line_checks.check_reading_lines(lines))
@@ -172,6 +192,8 @@ def pending_rises(spark: SparkSession, checkpoint: str, interval: int = 10) -> D
 # --- keyed tables ----------------------------------------------------------
 
 MEANS, TOTALS = "id STRING, mean DOUBLE", "category STRING, total BIGINT"
+CURRENT = ("key BINARY, partition INT, offset BIGINT, id INT, timestamp BIGINT, tempture DOUBLE, "
+           "gone BOOLEAN")
 
 
 def sensor_means_table(
@@ -201,6 +223,21 @@ def publish_category_totals(
     return _upsert(totals, table, ["category"], checkpoint, processing_time)
 
 
+def current_readings_table(
+    records: DataFrame, table: str, quarantine_path: str, checkpoint: str, processing_time: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep a table of each topic key's current reading, and set invalid values aside.
+
+    The state store holds the newest record of each key by append time, partition
+    and offset, so neither the cut into micro-batches nor the order in which
+    partitions are read matters. A tombstone removes its key's row. Read the
+    table with ``keyed_table(spark, table, CURRENT)``.
+    """
+    bad = topic.quarantined_records(records.where(F.col("value").isNotNull()))
+    return (_upsert(topic.newest_by_key(records), table, ["key"], f"{checkpoint}/table", processing_time),
+            append_files(bad, quarantine_path, f"{checkpoint}/quarantine", processing_time=processing_time))
+
+
 def _upsert(
     rows: DataFrame, table: str, keys: list[str], checkpoint: str, processing_time: str | None,
 ) -> StreamingQuery:

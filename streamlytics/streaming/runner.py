@@ -111,6 +111,11 @@ def _newest(rows: DataFrame, keys: list[str], by: str) -> DataFrame:
     return newest.where(~F.col(GONE)) if GONE in rows.columns else newest
 
 
+def _next_batch(changes: DataFrame) -> int:
+    last = changes.agg(F.max(BATCH)).first()[0]
+    return 0 if last is None else last + 1
+
+
 def newest_rows(
     spark: SparkSession, path: str, schema: str | T.StructType, keys: list[str], before: int | None = None,
 ) -> DataFrame:
@@ -124,7 +129,7 @@ def newest_rows(
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     changes = spark.read.schema(T.StructType([*fields, T.StructField(BATCH, T.LongType())])).parquet(path)
     if before is None:
-        before = changes.agg(F.max(BATCH)).first()[0] + 1
+        before = _next_batch(changes)
     # From the last full copy but one: the newest batch may still be in writing.
     first = (before - 2) // FULL_COPY * FULL_COPY
     return _newest(changes.where(F.col(BATCH).between(first, before - 1)), keys, BATCH)
@@ -145,6 +150,19 @@ def write_changes(changed: DataFrame, path: str, keys: list[str], batch_id: int)
     write_batch(changed, path, batch_id)
 
 
+def merge_table(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Bring the keyed table under ``path`` up to ``rows``, whose first columns are ``keys``.
+
+    Only rows that the table lacks or holds with other values are appended, so a
+    rerun appends nothing. Read it with :func:`newest_rows`.
+    """
+    spark = rows.sparkSession
+    start_changes(spark, path, rows.schema)
+    number = _next_batch(spark.read.parquet(path))
+    old = newest_rows(spark, path, rows.schema, keys, before=number)
+    write_changes(rows.subtract(old), path, keys, number)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written by :func:`write_batch` under ``path`` (with ``batch_id``)."""
     reader = spark.read
