@@ -22,7 +22,7 @@ from streamlytics.llm.components import connected_components
 from streamlytics.llm.jaccard_join import SignatureTree, bitmap, near_duplicates, shingles
 from streamlytics.llm.language_id import fit_languages, predict_languages
 from streamlytics.llm.merkle import branches, edited_sections, fingerprint, likeness, root
-from streamlytics.llm.mixing import mix_documents
+from streamlytics.llm.mixing import fit_classes, memberships, mix_documents, source_class
 from streamlytics.llm.packing import pack_documents
 from streamlytics.llm.quality import fit_quality, score_quality
 from streamlytics.llm.token_count import count_tokens
@@ -260,7 +260,7 @@ def test_mixing_meets_weights(spark):
 
 
 def test_mixing_gives_every_source_its_own_target(spark):
-    # 40 sources, of which the classifier knows 30: the last ten have 1 to 10 documents.
+    # 40 sources in 30 classes, with labels that decide alone: the last ten have 1 to 10 documents.
     sizes = {f"s{i:02d}": 20 if i < 30 else i - 29 for i in range(40)}
     names = [name for name, n in sizes.items() for _ in range(n)]
     docs = spark.createDataFrame([(i, f"{name} " * 50, name) for i, name in enumerate(names)],
@@ -271,11 +271,11 @@ def test_mixing_gives_every_source_its_own_target(spark):
         assert {r[0]: r[2] for r in rows} == sizes
         return {r[0]: r[1] for r in rows}
 
-    lifted = rates(mix_documents(docs))
+    lifted = rates(mix_documents(docs, label_weight=1.0))
     for i in range(30, 40):
         assert abs(lifted[f"s{i}"] - (20 / (i - 29)) ** 0.1) < 0.02
     weights = {"s00": 0.5, "s30": 0.2, "s39": 0.3}
-    given = rates(mix_documents(docs, weights))
+    given = rates(mix_documents(docs, weights, label_weight=1.0))
     for name in ("s30", "s39"):
         assert abs(given[name] * sizes[name] / len(names) - weights[name]) < 0.01
     assert given["s35"] == 0
@@ -283,6 +283,32 @@ def test_mixing_gives_every_source_its_own_target(spark):
     assert mix_documents(unlabelled).where("copies >= 1 AND membership <= 1.000001").count() == len(names)
 
 
+def test_mixing_fits_soft_members_of_any_number_of_sources(spark):
+    # Expected tokens by the definition, source by source, in numpy.
+    rng = random.Random(8)
+    names = [f"s{i % 200:03d}" if i % 9 else None for i in range(1200)]
+    docs = spark.createDataFrame(
+        [(i, " ".join(rng.choices([name or "s007", "and", "more"], k=rng.randint(5, 60))), name)
+         for i, name in enumerate(names)], "doc_id long, text string, source string")
+    labelled = docs.withColumnRenamed("source", "domain")
+    source, classes = source_class(labelled, 12)
+    labelled = labelled.withColumn("class", source)
+    rows = memberships(labelled, classes, fit_classes(labelled, classes), 0.5).orderBy("doc_id").collect()
+    assert classes == 12 and all(abs(r.own + sum(r.others) - 1) < 1e-9 for r in rows)
+    known = sorted({n for n in names if n})
+    class_of = {r.domain: r["class"] for r in rows if r.domain}
+    size = {n: sum(r.n_tokens for r in rows if r.domain == n) for n in known}
+    total = [sum(size[n] for n in known if class_of[n] == c) for c in range(classes)]
+    members = np.array([[(r.own if r.domain == n else 0) + r.others[class_of[n]] * size[n] / total[class_of[n]]
+                         for n in known] for r in rows])
+    tokens = np.array([r.n_tokens for r in rows])
+    target = tokens @ members
+    target = target ** 0.9 * (target ** 0.1).max()
+    mixed = mix_documents(docs, classes=12).orderBy("doc_id").collect()
+    now = (tokens * np.array([r.rate for r in mixed])) @ members
+    assert np.abs(now - target).sum() <= 0.0021 * target.sum()
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 12)).round(2)
