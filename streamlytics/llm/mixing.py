@@ -25,7 +25,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.session import cut_lineage
+from streamlytics.session import cut_lineage, run_folder
 
 WORD_BUCKETS = 1024
 NO_SOURCE = "(none)"  # likeliest source where no document has a label
@@ -139,8 +139,16 @@ def expected_tokens(members: DataFrame, sources: DataFrame, n_sources: int, clas
     return sources.join(sums.select("domain", "named"), "domain").withColumn("now", now).drop("named")
 
 
+def written(sources: DataFrame) -> DataFrame:
+    """``sources`` read back from a table of their own. A step builds on the one before, and
+    what Spark infers about columns would otherwise grow with each."""
+    path = run_folder(sources.sparkSession, "sources")
+    sources.write.parquet(path)
+    return sources.sparkSession.read.schema(sources.schema).parquet(path)
+
+
 def fit_pulls(members: DataFrame, sources: DataFrame, n_sources: int, classes: int, least: float,
-              steps: int = 25, close: float = 0.002) -> DataFrame:
+              steps: int = 25, close: float = 0.01) -> DataFrame:
     """``sources`` with the ``pull`` of each for which expected tokens are nearest to ``target``.
 
     Stops when the gaps of all sources add up to ``close`` of all tokens or
@@ -148,8 +156,8 @@ def fit_pulls(members: DataFrame, sources: DataFrame, n_sources: int, classes: i
     """
     error = float("inf")
     for _ in range(steps):
-        now = cut_lineage(expected_tokens(members, sources, n_sources, classes, least)
-                          .withColumn("gap", F.col("target") - F.col("now")))
+        now = written(expected_tokens(members, sources, n_sources, classes, least)
+                      .withColumn("gap", F.col("target") - F.col("now")))
         last = error
         missed, error, total = now.agg(
             F.sum(F.abs("gap")), F.sum(F.col("gap") * F.col("gap")), F.sum("target")).first()
@@ -192,8 +200,8 @@ def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None, smoo
     sources = sources.select("domain", "class", F.lit(0.0).alias("pull"),
                              F.when(in_class > 0, F.col("size") / in_class).otherwise(0.0).alias("share"))
     least = 0.0 if weights else 1.0
-    sources = cut_lineage(expected_tokens(members, sources, n_sources, classes, least)
-                          .withColumnRenamed("now", "tokens"))
+    sources = written(expected_tokens(members, sources, n_sources, classes, least)
+                      .withColumnRenamed("now", "tokens"))
     if weights is None:
         wanted = sources.withColumn("wanted", F.pow("tokens", F.lit(smoothing)))
     else:

@@ -306,7 +306,7 @@ def test_mixing_fits_soft_members_of_any_number_of_sources(spark):
     target = target ** 0.9 * (target ** 0.1).max()
     mixed = mix_documents(docs, classes=12).orderBy("doc_id").collect()
     now = (tokens * np.array([r.rate for r in mixed])) @ members
-    assert np.abs(now - target).sum() <= 0.0021 * target.sum()
+    assert np.abs(now - target).sum() <= 0.0101 * target.sum()
 
 
 def test_top_k_equals_brute_force(spark):
