@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlytics.functions.batches import value_lists
 from streamlytics.functions.text import double_text
-from streamlytics.session import cut_lineage
 from streamlytics.operators.slices import (
     DEFAULT_SLICE_ROWS,
     HEAVY,
     SLICE,
     add_slices,
     previous_values,
-    running,
 )
 
 # Marker emitted in place of the id on a sensor's first reading ("first time").
@@ -90,79 +94,70 @@ def jump_records(decoded: DataFrame, threshold: float = 10.0) -> DataFrame:
         F.concat_ws(",", key, double_text("prev_tempture"), double_text("tempture")).alias("value"))
 
 
-_FIRE = T.StructType([T.StructField("armed_seq", T.LongType()), T.StructField("fire_ts", T.LongType())])
-
+# What :func:`_fold_timers` tells of a slice: a fired timer, a reading that only the slices
+# before it can judge, or the state at its end.
+FIRED, READING, STATE = "fired", "reading", "state"
 
-_ARM = T.StructType([T.StructField("t", T.LongType()), T.StructField("s", T.LongType())])
 
+def _fold_timers(interval: int):
+    """A function that runs the timers of :func:`rising_alerts` over sorted batches of
+    ``key, slice, heavy, ts, seq, value, is_state``, one slice after the other.
 
-def _time_ordered_arms(
-    rises: DataFrame, key: str, interval: int, bucket_s: int
-) -> DataFrame:
-    """Timer armings of each segment when rows come in (ts, seq) order.
-
-    ``rises``: one row per key, segment and rise second (``ts``) with the
-    first rising ``seq`` of that second. Within a segment nothing cancels, so
-    the next timer is armed by the first rise at or after the previous due
-    time: a chain with steps of at least ``interval`` seconds. The chain is
-    folded per hour-long bucket for each of the ``interval`` possible
-    carried-in due times, and the buckets of a segment are then linked in
-    order on a table of one row per bucket. Every group is bounded by
-    ``bucket_s`` seconds or by the segment's span in buckets, never by rows.
+    A slice of a heavy key may begin with a timer pending. Its first fall ends
+    that, so the readings up to there are handed on, and so is the state at its end.
     """
-    width = max(bucket_s, interval)
-    b = rises.withColumn("_b", F.floor(F.col("ts") / width).cast("bigint"))
-    per = b.groupBy(key, "_seg", "_b").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("ts").alias("t"), F.col("arm_seq").alias("s"))))
-        .alias("_r")
-    )
-    start = F.col("_b") * width
-
-    def chain_from(e):
-        init = F.struct((start + e).alias("due"), F.array().cast(T.ArrayType(_ARM)).alias("arms"))
-
-        def step(acc, r):
-            hit = r["t"] >= acc["due"]
-            return F.struct(
-                F.when(hit, r["t"] + F.lit(interval)).otherwise(acc["due"]).alias("due"),
-                F.when(hit, F.array_append(acc["arms"], r)).otherwise(acc["arms"]).alias("arms"),
-            )
-
-        return F.aggregate("_r", init, step)
-
-    per = per.withColumn("_chains", F.transform(F.sequence(F.lit(0), F.lit(interval - 1)), chain_from))
-    per = per.withColumn(
-        "_exits",
-        F.transform(
-            "_chains",
-            lambda c: F.greatest(F.lit(0), F.least(F.lit(interval - 1), c["due"] - (start + width))).cast("int"),
-        ),
-    )
-    link_type = T.ArrayType(T.StructType([T.StructField("b", T.LongType()), T.StructField("e", T.IntegerType())]))
-    linked = per.groupBy(key, "_seg").agg(
-        F.array_sort(F.collect_list(F.struct("_b", "_exits"))).alias("_bs")
-    )
-    init = F.struct(
-        F.lit(None).cast("bigint").alias("pb"),
-        F.lit(None).cast("array<int>").alias("px"),
-        F.lit(0).alias("pe"),
-        F.array().cast(link_type).alias("out"),
-    )
-
-    def link(acc, x):
-        follows = acc["pb"].isNotNull() & (x["_b"] == acc["pb"] + 1)
-        e = F.when(follows, F.element_at(acc["px"], acc["pe"] + 1)).otherwise(F.lit(0))
-        return F.struct(
-            x["_b"].alias("pb"), x["_exits"].alias("px"), e.alias("pe"),
-            F.array_append(acc["out"], F.struct(x["_b"].alias("b"), e.alias("e"))).alias("out"),
-        )
-
-    entries = linked.select(key, "_seg", F.explode(F.aggregate("_bs", init, link, lambda a: a["out"])).alias("_x"))
-    entries = entries.select(key, "_seg", F.col("_x.b").alias("_b"), F.col("_x.e").alias("_e"))
-    arms = per.join(entries, [key, "_seg", "_b"]).select(
-        key, "_seg", F.explode(F.element_at("_chains", F.col("_e") + 1)["arms"]).alias("_a")
-    )
-    return arms.select(key, "_seg", F.col("_a.t").alias("arm_ts"), F.col("_a.s").alias("arm_seq"))
+    names = ["_key", SLICE, "_at", "ts", "seq", "_value", "_kind"]
+
+    def fold(batches):
+        group, heavy, head, last, due, armed = None, False, False, None, None, None
+        out, at = [], itertools.count()
+
+        def tell(ts, seq, value, kind):
+            out.append((*group, next(at), ts, seq, value, kind))
+
+        def end_slice():
+            if heavy and not head:
+                tell(due, armed, last, STATE)
+            elif not heavy and due is not None:
+                tell(due, armed, last, FIRED)
+
+        def told():
+            columns = list(zip(*out, strict=True)) or [()] * len(names)
+            out.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+        for batch in batches:
+            kinds = [batch.schema.field(0).type, *[pa.int64()] * 4, pa.float64(), pa.string()]
+            for key, part, cut, ts, seq, value, is_state in zip(*value_lists(batch), strict=True):
+                if (key, part) != group:
+                    if group is not None:
+                        end_slice()
+                    group, heavy, head, due = (key, part), cut, cut, None
+                    last = None if cut else 0.0
+                if is_state:
+                    due, armed, last = ts, seq, value
+                    continue
+                if head:
+                    if value != last:
+                        tell(ts, seq, value, READING)
+                        head = last is None or value > last
+                    last = value
+                    continue
+                if due is not None and ts >= due:
+                    tell(due, armed, last, FIRED)
+                    due = None
+                if value > last:
+                    if due is None:
+                        due, armed = ts + interval, seq
+                elif value < last:
+                    due = None
+                last = value
+            yield told()
+        if group is not None:
+            end_slice()
+            yield told()
+
+    return fold
 
 
 def rising_alerts(
@@ -172,7 +167,7 @@ def rising_alerts(
     key: str = "id",
     value: str = "temperature",
     slice_rows: int = DEFAULT_SLICE_ROWS,
-    bucket_s: int = 3600,
+    bucket_s: int | None = None,
 ) -> DataFrame:
     """Sustained-rise alerts on the event clock: ``id, fire_ts, armed_seq, message``.
 
@@ -182,97 +177,43 @@ def rising_alerts(
     ``ts + interval``; a value below ``last`` cancels; ``last`` advances. At the
     end of input pending timers fire.
 
-    Falls split each key's rows into *segments*: after a fall no timer is
-    pending, so segments are independent, and every timer of a segment but
-    the last fires. The last fires unless the fall that ends the segment comes
-    before it is due. In (ts, seq) order the armings form a chain in time,
-    computed per bucket of ``bucket_s`` seconds (see :func:`_time_ordered_arms`);
-    in any other order each segment's rows are folded by a JVM-side ``aggregate``.
+    Rows are sorted once and pass by one at a time. Slices of a heavy key run in
+    parallel: after a fall no timer is pending, so only the few readings up to a
+    slice's first fall depend on the slices before it. These readings and the
+    states at the ends of slices are then gone through key by key.
+    ``bucket_s`` has no effect; it is accepted for callers that still give it.
     """
     order = list(order)
-    cols = list(dict.fromkeys([*order, "ts", "seq"]))
-    # Both ordered passes share one slicing of each key's rows.
-    base, heavy = add_slices(readings.select(key, value, *cols), [key], order[0], slice_rows)
-    p = previous_values(base, [key], order, [value], slice_rows, presliced=heavy, keep_slices=True)
-    prev = F.coalesce(F.col(f"prev_{value}"), F.lit(0.0))
-    classified = p.select(
-        key, *cols, SLICE, HEAVY,
-        (F.col(value) > prev).alias("_rise"),
-        (F.col(value) < prev).alias("_fall"),
-    )
-    segs = running(
-        classified, [key], order, {"_seg": ("count", F.when(F.col("_fall"), F.lit(1)))}, slice_rows,
-        presliced=heavy,
-    )
+    # NaN is above every other value, as in SQL.
+    rows = readings.select(F.col(key).alias("_key"), *dict.fromkeys([*order, "ts", "seq"]),
+                           F.nanvl(F.col(value).cast("double"), F.lit(float("inf"))).alias("_value"))
+    sliced, sliced_any = add_slices(rows.where("ts IS NOT NULL AND _value IS NOT NULL"), ["_key"], order[0], slice_rows)
+    told = T.StructType([
+        T.StructField("_key", readings.schema[key].dataType), T.StructField(SLICE, T.LongType()),
+        *[T.StructField(c, T.LongType()) for c in ("_at", "ts", "seq")],
+        T.StructField("_value", T.DoubleType()), T.StructField("_kind", T.StringType())])
+
+    def run(df: DataFrame, by: list[str], within: list[str], part: Column, heavy: Column, state: Column) -> DataFrame:
+        staged = df.repartition(*by).sortWithinPartitions(*by, *within)
+        return staged.select("_key", part.alias(SLICE), heavy.alias(HEAVY), "ts", "seq", "_value",
+                             state.alias("_state")).mapInArrow(_fold_timers(interval), told)
+
+    def run_slices(df: DataFrame) -> DataFrame:
+        return run(df, ["_key", SLICE], order, F.col(SLICE), F.col(HEAVY), F.lit(False))
+
+    fired = run_slices(sliced).where(F.col("_kind") == FIRED)
+    if sliced_any:
+        between = run_slices(sliced.where(HEAVY)).where(F.col("_kind") != FIRED)
+        fired = fired.unionByName(
+            run(between, ["_key"], [SLICE, "_at"], F.lit(0).cast("bigint"), F.lit(False),
+                F.col("_kind") == STATE)
+            .where(F.col("_kind") == FIRED))
     head, mid, tail = RISE_MESSAGE_PARTS
-    message = F.concat(F.lit(head), F.col(key), F.lit(f"{mid}{interval}{tail}")).alias("message")
-    if order == ["ts", "seq"]:
-        # A fall opens the next segment and closes the one before it.
-        falls = segs.where(F.col("_fall")).select(
-            key, (F.col("_seg") - 1).alias("_seg"), F.col("ts").alias("_fall_ts")
-        )
-        # One row per rise second: the chain only depends on those. Checkpointed
-        # under spark.checkpoint.dir because two branches read it.
-        rises = cut_lineage(
-            segs.where(F.col("_rise")).groupBy(key, "_seg", "ts").agg(F.min("seq").alias("arm_seq"))
-        )
-        # Most segments rise for less than one interval: their only timer is
-        # armed by the first rise. Only longer segments need the chain.
-        spans = rises.groupBy(key, "_seg").agg(
-            F.min("ts").alias("_first"), F.max("ts").alias("_top"),
-            F.min_by("arm_seq", "ts").alias("_first_seq"),
-        )
-        short = spans.where(F.col("_top") < F.col("_first") + interval).select(
-            key, "_seg", F.col("_first").alias("arm_ts"), F.col("_first_seq").alias("arm_seq")
-        )
-        long_segs = spans.where(F.col("_top") >= F.col("_first") + interval).select(key, "_seg")
-        chained = _time_ordered_arms(
-            rises.join(long_segs, [key, "_seg"], "left_semi"), key, interval, bucket_s
-        )
-        arms = short.unionByName(chained)
-        last = arms.groupBy(key, "_seg").agg(F.max("arm_ts").alias("_last"))
-        due = F.col("arm_ts") + F.lit(interval)
-        fired = (
-            arms.join(last, [key, "_seg"]).join(falls, [key, "_seg"], "left")
-            .where((F.col("arm_ts") < F.col("_last")) | F.col("_fall_ts").isNull() | (F.col("_fall_ts") >= due))
-        )
-        return fired.select(key, due.alias("fire_ts"), F.col("arm_seq").alias("armed_seq"), message)
-    step = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                    F.col("ts").alias("ts"), F.col("seq").alias("seq"), F.col("_rise").alias("rise"))
-    grouped = segs.groupBy(key, "_seg").agg(
-        F.array_sort(F.collect_list(step)).alias("_steps"),
-        F.min(F.struct(*[F.col(c) for c in order], F.col("ts").alias("_fts"))).alias("_head"),
-    )
-    # A segment ends at the fall that opens the next one.
-    nxt = Window.partitionBy(key).orderBy("_seg")
-    grouped = grouped.withColumn("_fall_ts", F.lead(F.col("_head._fts")).over(nxt))
-    init = F.struct(
-        F.lit(None).cast("bigint").alias("due"),
-        F.lit(None).cast("bigint").alias("armed"),
-        F.array().cast(T.ArrayType(_FIRE)).alias("fires"),
-    )
+    return fired.select(
+        F.col("_key").alias(key), F.col("ts").alias("fire_ts"), F.col("seq").alias("armed_seq"),
+        F.concat(F.lit(head), F.col("_key"), F.lit(f"{mid}{interval}{tail}")).alias("message"))
 
-    def merge(acc, s):
-        fired = acc["due"].isNotNull() & (s["ts"] >= acc["due"])
-        fires = F.when(fired, F.array_append(acc["fires"], F.struct(
-            acc["armed"].alias("armed_seq"), acc["due"].alias("fire_ts")))).otherwise(acc["fires"])
-        due = F.when(fired, F.lit(None).cast("bigint")).otherwise(acc["due"])
-        armed = F.when(fired, F.lit(None).cast("bigint")).otherwise(acc["armed"])
-        arm = s["rise"] & due.isNull()
-        return F.struct(
-            F.when(arm, s["ts"] + F.lit(interval)).otherwise(due).alias("due"),
-            F.when(arm, s["seq"]).otherwise(armed).alias("armed"),
-            fires.alias("fires"),
-        )
-
-    fall_ts = F.col("_fall_ts")
-
-    def finish(acc):
-        last_fires = acc["due"].isNotNull() & (fall_ts.isNull() | (fall_ts >= acc["due"]))
-        return F.when(last_fires, F.array_append(acc["fires"], F.struct(
-            acc["armed"].alias("armed_seq"), acc["due"].alias("fire_ts")))).otherwise(acc["fires"])
-
-    fires = grouped.select(key, F.explode(F.aggregate("_steps", init, merge, finish)).alias("_f"))
-    return fires.select(
-        key, F.col("_f.fire_ts").alias("fire_ts"), F.col("_f.armed_seq").alias("armed_seq"), message
-    )
+
+# Code of this module runs in Python workers; it travels with each task by
+# value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from streamlytics.functions.numeric import exact, mean_of
 from streamlytics.operators.alerts import jump_alerts, jumped_readings, rising_alerts
 from streamlytics.operators.lateness import with_prior_max
-from streamlytics.operators.slices import DEFAULT_SLICE_ROWS, previous_values, running
+from streamlytics.operators.slices import DEFAULT_SLICE_ROWS, add_slices, previous_values, running
+from streamlytics.session import cut_lineage
 from streamlytics.sources.lines import (
     REASON_FIELDS,
     REASON_TEMPERATURE,
@@ -67,12 +68,14 @@ def sensor_incidents(
     rises = rising_alerts(readings, slice_rows=slice_rows).select(
         "id", F.col("fire_ts").alias("ts"), F.lit(None).cast("double").alias("change"))
     # One row for each second with alerts, so that their order within it cannot matter.
-    seconds = jumps.unionByName(rises).groupBy("id", "ts").agg(
+    # Kept in files: finding the slices, and each of the ordered passes, reads them again.
+    seconds = cut_lineage(jumps.unionByName(rises).groupBy("id", "ts").agg(
         F.count("change").alias("jumps"), F.count_if(F.col("change").isNull()).alias("rises"),
-        F.max("change").alias("change"))
+        F.max("change").alias("change")))
     gap = F.coalesce(F.try_subtract("ts", "prev_ts") > quiet_s, F.lit(True))
-    starts = previous_values(seconds, ["id"], "ts", ["ts"], slice_rows).withColumn("starts", gap)
-    numbered = running(starts, ["id"], "ts", {"incident": ("count", F.when(F.col("starts"), 1))}, slice_rows)
+    sliced, heavy = add_slices(seconds, ["id"], "ts", slice_rows)
+    starts = previous_values(sliced, ["id"], "ts", ["ts"], presliced=heavy, keep_slices=True).withColumn("starts", gap)
+    numbered = running(starts, ["id"], "ts", {"incident": ("count", F.when(F.col("starts"), 1))}, presliced=heavy)
     return numbered.groupBy("id", "incident").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("jumps").alias("jumps"),
         F.sum("rises").alias("rises"), F.max("change").alias("max_change")).drop("incident")

@@ -130,3 +130,21 @@ def test_any_64_bit_event_time_is_allowed(spark):
     assert emitted == {("a", 110): 2, ("a", 10**16 + 10): 5}
     means = {(r.id, r.window_end): r.n for r in windows.tumble_count_mean(df).collect()}
     assert means == {("a", 110): 2, ("a", 10**16 + 10): 2, ("b", -(2**63) + 8): 1}
+
+
+def test_rises_are_sorted_once(spark):
+    df = spark.createDataFrame([(1, "a", 100, 1.0)], "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE")
+    plan = alerts.rising_alerts(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_a_timer_runs_on_through_slices_without_a_fall(spark):
+    # Made-up readings: 400 seconds of rising and equal values, then a fall before the last timer is due.
+    value = F.when(F.col("id") < 400, F.floor(F.col("id") / 3) + 1.0).otherwise(0.0)
+    df = spark.range(401).select(F.col("id").alias("seq"), F.lit("hot").alias("id"), F.col("id").alias("ts"),
+                                 value.alias("temperature"))
+    whole = alerts.rising_alerts(df).select("fire_ts", "armed_seq").collect()
+    assert sorted(r.fire_ts for r in whole)[:3] == [10, 22, 34] and len(whole) == 33
+    for order in (("ts", "seq"), ("seq",)):
+        cut = alerts.rising_alerts(df, order=order, slice_rows=20).select("fire_ts", "armed_seq").collect()
+        assert diff(cut, whole) == ""
