@@ -148,3 +148,19 @@ def test_a_timer_runs_on_through_slices_without_a_fall(spark):
     for order in (("ts", "seq"), ("seq",)):
         cut = alerts.rising_alerts(df, order=order, slice_rows=20).select("fire_ts", "armed_seq").collect()
         assert diff(cut, whole) == ""
+
+
+def test_reducer_sees_each_row_once_unless_its_key_is_cut(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def reducer(current, new):
+        calls.add(1)
+        current["ts"] = current["ts"] + new["ts"]  # changes the record that it is given
+        return current
+
+    df = spark.range(100).select(F.col("id").alias("seq"), F.lit("hot").alias("id"), F.lit(1).alias("ts"))
+    for slice_rows, most in ((1000, 99), (10, 200)):
+        before = calls.value
+        got = rolling.reduce_per_key(df, reducer, slice_rows=slice_rows, merge=reducer).collect()
+        assert sorted((r.seq, r.ts) for r in got) == [(i, i + 1) for i in range(100)]
+        assert calls.value - before <= most
