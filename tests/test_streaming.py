@@ -160,3 +160,19 @@ def test_poison_line_fails_then_quarantine_resumes_exactly_once(spark):
     out = sorted(r.seq for r in read_batches(spark, f"{root}/out").collect())
     bad = [r.seq for r in read_batches(spark, f"{root}/bad").collect()]
     assert out == [0, 1, 2, 3, 5, 6] and bad == [4]
+
+
+def test_many_waiting_readings_are_not_gone_through_for_each_new_one():
+    import time
+
+    import pandas as pd
+
+    from streamlytics.streaming.watermarked import _moving_step
+
+    n = 30_000
+    rows = pd.DataFrame({"id": "hot", "ts": 100, "seq": range(n), "temperature": 1.0, "max_before": 100})
+    state = pd.DataFrame(columns=["id", "ts", "seq", "temperature", "kept", "kind"])
+    began = time.process_time()
+    out = _moving_step(rows, state, 100, 2, 3, flush=False)
+    assert (out["kind"] == "pending").sum() == n
+    assert time.process_time() - began < 8
