@@ -139,3 +139,12 @@ def test_changes_survive_replays_and_full_copies(spark):
     assert {(r.k, r.v) for r in known().collect()} == {("a", 3), (None, 7), ("c", 8)}
     # The full copy alone answers from then on.
     assert {r.k for r in spark.read.parquet(f"{root}/batch_id={FULL_COPY}").collect()} == {"a", None}
+
+
+def test_last_readings_are_found_without_sorting(spark):
+    from streamlytics.streaming.keyed import last_by_key
+
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 1.0)], "id STRING, seq BIGINT, temperature DOUBLE")
+    last = last_by_key(df, "id", ["seq"])
+    assert "Sort" not in last._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in last.collect()] == [("a", 2, 1.0)]
