@@ -7,8 +7,11 @@ import os
 
 import pytest
 
-from streamlytics.operators import alerts, rolling, windows
+from streamlytics.operators import alerts, rolling, slices, windows
 from streamlytics.plans import batch
+from streamlytics.sources import files, topic
+from streamlytics.sources.lines import check_reading_lines
+from streamlytics.streaming import runner, watermarked
 
 
 def plan_of(df) -> str:
@@ -42,3 +45,10 @@ def test_sliced_heavy_keys_are_never_joined_by_key_alone(spark, data_dir):
     plan = plan_of(rolling.rolling_min_record(readings, slice_rows=97))
     assert "BroadcastHashJoin" in plan  # the bounds, one row for each heavy key
     assert all("_slice" in line for line in plan.splitlines() if "SortMergeJoin" in line)
+
+
+@pytest.mark.parametrize("state", [watermarked.WINDOW_STATE, watermarked.OPEN_WINDOWS])
+def test_the_newest_state_of_windows_is_found_without_sorting(spark, tmp_path, state):
+    runner.start_changes(spark, str(tmp_path), state)
+    newest = runner.newest_rows(spark, str(tmp_path), state, watermarked.WINDOW)
+    assert "Sort" not in newest._jdf.queryExecution().sparkPlan().toString()
