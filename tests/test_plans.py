@@ -47,6 +47,17 @@ def test_sliced_heavy_keys_are_never_joined_by_key_alone(spark, data_dir):
     assert all("_slice" in line for line in plan.splitlines() if "SortMergeJoin" in line)
 
 
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_filter_on_landed_lines_does_not_split_them_again(spark):
+    lines = spark.createDataFrame([("a,1, 2.5 ",), ("b,x,3",), ("",)], "line string")
+    valid = check_reading_lines(lines).where("reason IS NULL").select("id", "ts", "temperature")
+    assert optimized(valid).count("split(") == 1
+    assert list(map(tuple, valid.collect())) == [("a", 1, 2.5)]
+
+
 @pytest.mark.parametrize("state", [watermarked.WINDOW_STATE, watermarked.OPEN_WINDOWS])
 def test_the_newest_state_of_windows_is_found_without_sorting(spark, tmp_path, state):
     runner.start_changes(spark, str(tmp_path), state)
