@@ -51,6 +51,13 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_filter_on_csv_lines_does_not_split_them_again(spark):
+    lines = spark.createDataFrame([("a,1,2.5",), ('"b,c",2,3',), ("x",)], "line string")
+    kept = files.check_csv_readings(lines).where("NOT skipped")
+    assert optimized(kept).count("split(") == 2  # with quotes and without
+    assert sorted(map(tuple, kept.drop("skipped").collect())) == [("a", 1, 2.5), ("b,c", 2, 3.0)]
+
+
 def test_a_filter_on_landed_lines_does_not_split_them_again(spark):
     lines = spark.createDataFrame([("a,1, 2.5 ",), ("b,x,3",), ("",)], "line string")
     valid = check_reading_lines(lines).where("reason IS NULL").select("id", "ts", "temperature")
