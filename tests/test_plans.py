@@ -65,6 +65,14 @@ def test_a_filter_on_landed_lines_does_not_split_them_again(spark):
     assert list(map(tuple, valid.collect())) == [("a", 1, 2.5)]
 
 
+def test_a_filter_on_topic_records_does_not_split_them_again(spark):
+    records = spark.createDataFrame([(0, 0, b"7,5,1.5"), (0, 1, b"7,5"), (0, 2, None)],
+                                    "partition int, offset long, value binary")
+    decoded = topic.check_topic_records(records).where("reason IS NULL").select("decoded_id", "tempture")
+    assert optimized(decoded).count("split(") == 1
+    assert list(map(tuple, decoded.collect())) == [(7, 1.5)]
+
+
 @pytest.mark.parametrize("state", [watermarked.WINDOW_STATE, watermarked.OPEN_WINDOWS])
 def test_the_newest_state_of_windows_is_found_without_sorting(spark, tmp_path, state):
     runner.start_changes(spark, str(tmp_path), state)
