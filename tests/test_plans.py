@@ -78,3 +78,9 @@ def test_the_newest_state_of_windows_is_found_without_sorting(spark, tmp_path, s
     runner.start_changes(spark, str(tmp_path), state)
     newest = runner.newest_rows(spark, str(tmp_path), state, watermarked.WINDOW)
     assert "Sort" not in newest._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_rows_in_one_global_order_are_spread_over_slices(spark):
+    rows = spark.range(3 * slices.GLOBAL_SLICE_ROWS)
+    sliced, cut = slices.add_slices(rows, [], "id")
+    assert cut and sliced.select(slices.SLICE).distinct().count() == 3
