@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from streamlytics.operators.slices import (
     add_slices,
     previous_values,
 )
+from streamlytics.session import cut_lineage
 
 # Marker emitted in place of the id on a sensor's first reading ("first time").
 FIRST_MARKER = "第一次"
@@ -99,6 +102,33 @@ def jump_records(decoded: DataFrame, threshold: float = 10.0) -> DataFrame:
 FIRED, READING, STATE = "fired", "reading", "state"
 
 
+def _timer_rows(batch: pa.RecordBatch, interval: int) -> np.ndarray:
+    """The rows of a sorted batch of :func:`_fold_timers` that can matter to a timer.
+
+    Each fall leaves no timer pending. So the rows after one fall up to the next
+    say nothing if their times lie less than ``interval`` apart. The first such
+    stretch of the batch and of each slice continues what was before, and is kept.
+    """
+    key, part, _, ts, _, value, is_state = batch.columns
+    n = batch.num_rows
+    if n < 2 or pc.any(is_state).as_py():
+        return np.arange(n)
+    same = [pc.fill_null(pc.equal(c.slice(1), c.slice(0, n - 1)), False) for c in (key, part)]
+    new = np.ones(n, bool)
+    new[1:] = ~pc.and_(*same).to_numpy(zero_copy_only=False)
+    values, times = value.to_numpy(), ts.to_numpy().astype(np.int64)
+    fall = np.zeros(n, bool)
+    fall[1:] = ~new[1:] & (values[1:] < values[:-1])
+    begins = new.copy()
+    begins[1:] |= fall[:-1]
+    first = np.flatnonzero(begins)
+    lengths = np.diff(first, append=n)
+    # Unsigned, as two 64-bit times may lie further apart than a signed number holds.
+    spread = np.maximum.reduceat(times, first).view(np.uint64) - np.minimum.reduceat(times, first).view(np.uint64)
+    idle = ~new[first] & fall[first + lengths - 1] & (spread < max(interval, 0))
+    return np.flatnonzero(~np.repeat(idle, lengths))
+
+
 def _fold_timers(interval: int):
     """A function that runs the timers of :func:`rising_alerts` over sorted batches of
     ``key, slice, heavy, ts, seq, value, is_state``, one slice after the other.
@@ -127,8 +157,15 @@ def _fold_timers(interval: int):
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         for batch in batches:
+            if not batch.num_rows:
+                continue
             kinds = [batch.schema.field(0).type, *[pa.int64()] * 4, pa.float64(), pa.string()]
-            for key, part, cut, ts, seq, value, is_state in zip(*value_lists(batch), strict=True):
+            values = batch.column(5).to_numpy()
+            at_rows = _timer_rows(batch, interval)  # the first row is always among them
+            # The value before each row, also where the row that had it is left out.
+            before = [last, *values[at_rows[1:] - 1].tolist()]
+            rows = value_lists(batch.take(pa.array(at_rows)))
+            for last, key, part, cut, ts, seq, value, is_state in zip(before, *rows, strict=True):
                 if (key, part) != group:
                     if group is not None:
                         end_slice()
@@ -151,7 +188,7 @@ def _fold_timers(interval: int):
                         due, armed = ts + interval, seq
                 elif value < last:
                     due = None
-                last = value
+            last = float(values[-1])
             yield told()
         if group is not None:
             end_slice()
@@ -194,19 +231,20 @@ def rising_alerts(
         T.StructField("_value", T.DoubleType()), T.StructField("_kind", T.StringType())])
 
     def run(df: DataFrame, by: list[str], within: list[str], part: Column, heavy: Column, state: Column) -> DataFrame:
-        staged = df.repartition(*by).sortWithinPartitions(*by, *within)
+        # Numbers are sorted faster than names that begin alike.
+        near = df.repartition(*by).withColumn("_near", F.xxhash64(*by))
+        staged = near.sortWithinPartitions("_near", *by, *within)
         return staged.select("_key", part.alias(SLICE), heavy.alias(HEAVY), "ts", "seq", "_value",
                              state.alias("_state")).mapInArrow(_fold_timers(interval), told)
 
-    def run_slices(df: DataFrame) -> DataFrame:
-        return run(df, ["_key", SLICE], order, F.col(SLICE), F.col(HEAVY), F.lit(False))
-
-    fired = run_slices(sliced).where(F.col("_kind") == FIRED)
+    told_rows = run(sliced, ["_key", SLICE], order, F.col(SLICE), F.col(HEAVY), F.lit(False))
+    if sliced_any:
+        told_rows = cut_lineage(told_rows)  # read twice: few rows beside the readings
+    fired = told_rows.where(F.col("_kind") == FIRED)
     if sliced_any:
-        between = run_slices(sliced.where(HEAVY)).where(F.col("_kind") != FIRED)
         fired = fired.unionByName(
-            run(between, ["_key"], [SLICE, "_at"], F.lit(0).cast("bigint"), F.lit(False),
-                F.col("_kind") == STATE)
+            run(told_rows.where(F.col("_kind") != FIRED), ["_key"], [SLICE, "_at"], F.lit(0).cast("bigint"),
+                F.lit(False), F.col("_kind") == STATE)
             .where(F.col("_kind") == FIRED))
     head, mid, tail = RISE_MESSAGE_PARTS
     return fired.select(

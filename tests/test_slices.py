@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from compare import diff
 
@@ -138,6 +139,20 @@ def test_rises_are_sorted_once(spark):
     assert plan.count("Exchange") == plan.count("Sort [") == 1
 
 
+def test_only_readings_that_matter_to_a_timer_are_gone_through():
+    # Made-up readings: a saw of 2-second climbs, one climb of 20 seconds, the saw again, another sensor.
+    n = 400
+    value = [float(i % 2) for i in range(n)]
+    value[200:220] = map(float, range(20))
+    batch = pa.RecordBatch.from_pydict({
+        "_key": ["a"] * n + ["b"], SLICE: [0] * (n + 1), "_heavy": [False] * (n + 1), "ts": [*range(n), 7],
+        "seq": [*range(n + 1)], "_value": [*value, 1.0], "_state": [False] * (n + 1)})
+    at = set(alerts._timer_rows(batch, 10).tolist())
+    assert {*range(201, 221), n} <= at and len(at) < 30
+    fired = [r for out in alerts._fold_timers(10)([batch]) for r in out.to_pylist()]
+    assert [(r["_key"], r["ts"], r["seq"]) for r in fired] == [("a", 211, 201), ("a", 409, 399), ("b", 17, n)]
+
+
 def test_a_timer_runs_on_through_slices_without_a_fall(spark):
     # Made-up readings: 400 seconds of rising and equal values, then a fall before the last timer is due.
     value = F.when(F.col("id") < 400, F.floor(F.col("id") / 3) + 1.0).otherwise(0.0)
