@@ -133,6 +133,31 @@ def test_any_64_bit_event_time_is_allowed(spark):
     assert means == {("a", 110): 2, ("a", 10**16 + 10): 2, ("b", -(2**63) + 8): 1}
 
 
+def test_the_watermark_filter_orders_event_times_not_all_readings(spark, monkeypatch):
+    # Made-up readings, many to a second and out of order, checked against the rule row by row.
+    rows = [(i, "ab"[i % 2], i // 50 - (i * 7919 % 13) * (i % 5 == 0), float(i % 9)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE")
+    high, waiting, passed, expected = None, {"a": [], "b": []}, {}, []
+    for seq, name, ts, _ in rows:
+        due = [t for t in waiting[name] if high is not None and t + 2 <= high]
+        waiting[name] = [t for t in waiting[name] if t not in due]
+        passed[name] = max([*due, passed.get(name, -100)])
+        if passed[name] < ts:
+            expected.append(seq)
+        waiting[name].append(ts)
+        high = ts if high is None else max(high, ts)
+    ordered = []
+    plain = lateness.running
+    monkeypatch.setattr(lateness, "running", lambda df, keys, *a, **kw: (
+        ordered.append(df.count()) if not keys else None, plain(df, keys, *a, **kw))[1])
+    for most in (lateness.MOST_BROADCAST, 0):
+        monkeypatch.setattr(lateness, "MOST_BROADCAST", most)
+        for slice_rows in (100, 10_000):
+            kept = lateness.kept_under_watermark(df, slice_rows=slice_rows).collect()
+            assert sorted(r.seq for r in kept) == expected and len(expected) < 3000
+    assert max(ordered) < 200
+
+
 def test_rises_are_sorted_once(spark):
     df = spark.createDataFrame([(1, "a", 100, 1.0)], "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE")
     plan = alerts.rising_alerts(df)._jdf.queryExecution().executedPlan().toString()
