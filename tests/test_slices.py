@@ -178,6 +178,12 @@ def test_only_readings_that_matter_to_a_timer_are_gone_through():
     assert [(r["_key"], r["ts"], r["seq"]) for r in fired] == [("a", 211, 201), ("a", 409, 399), ("b", 17, n)]
 
 
+def test_a_reducer_sorts_numbers_before_names(spark):
+    df = spark.createDataFrame([(1, "a", 100, 1.0)], "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE")
+    plan = rolling.reduce_per_key(df, rolling.min_reducer)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == plan.count("Sort [_near") == 1
+
+
 def test_a_timer_runs_on_through_slices_without_a_fall(spark):
     # Made-up readings: 400 seconds of rising and equal values, then a fall before the last timer is due.
     value = F.when(F.col("id") < 400, F.floor(F.col("id") / 3) + 1.0).otherwise(0.0)
