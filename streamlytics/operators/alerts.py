@@ -32,22 +32,23 @@ RISE_MESSAGE_PARTS = ("传感器", "的温度连续", "秒连续上升")
 
 def jumped_readings(
     readings: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
-    value: str = "temperature", slice_rows: int = DEFAULT_SLICE_ROWS,
+    value: str = "temperature", slice_rows: int = DEFAULT_SLICE_ROWS, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Whole readings that differ from the key's previous one by more than ``threshold``,
-    with the previous value as ``prev_<value>``."""
-    p = previous_values(readings, [key], order, [value], slice_rows)
+    with the previous value as ``prev_<value>``. ``counts``: readings per key, if known."""
+    p = previous_values(readings, [key], order, [value], slice_rows, counts=counts)
     return p.where(F.col("has_prev") & (F.abs(F.col(value) - F.col(f"prev_{value}")) > F.lit(threshold)))
 
 
 def jump_alerts(
     readings: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
-    value: str = "temperature", slice_rows: int = DEFAULT_SLICE_ROWS,
+    value: str = "temperature", slice_rows: int = DEFAULT_SLICE_ROWS, counts: DataFrame | None = None,
 ) -> DataFrame:
     """``seq, id, previous, current`` whenever a reading differs from the key's
     previous one by more than ``threshold`` (double arithmetic). The first
-    reading is silent; the previous value advances on every reading."""
-    return jumped_readings(readings, threshold, key, order, value, slice_rows).select(
+    reading is silent; the previous value advances on every reading. ``counts``:
+    readings per key, if known."""
+    return jumped_readings(readings, threshold, key, order, value, slice_rows, counts).select(
         order, key, F.col(f"prev_{value}").alias("previous"), F.col(value).alias("current")
     )
 
@@ -100,6 +101,8 @@ def jump_records(decoded: DataFrame, threshold: float = 10.0) -> DataFrame:
 # What :func:`_fold_timers` tells of a slice: a fired timer, a reading that only the slices
 # before it can judge, or the state at its end.
 FIRED, READING, STATE = "fired", "reading", "state"
+# Rows that it hands back at a time: many small batches take longer than the rows in them.
+TOLD_ROWS = 10_000
 
 
 def _timer_rows(batch: pa.RecordBatch, interval: int) -> np.ndarray:
@@ -189,7 +192,8 @@ def _fold_timers(interval: int):
                 elif value < last:
                     due = None
             last = float(values[-1])
-            yield told()
+            if len(out) >= TOLD_ROWS:
+                yield told()
         if group is not None:
             end_slice()
             yield told()
@@ -205,6 +209,7 @@ def rising_alerts(
     value: str = "temperature",
     slice_rows: int = DEFAULT_SLICE_ROWS,
     bucket_s: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Sustained-rise alerts on the event clock: ``id, fire_ts, armed_seq, message``.
 
@@ -219,12 +224,14 @@ def rising_alerts(
     slice's first fall depend on the slices before it. These readings and the
     states at the ends of slices are then gone through key by key.
     ``bucket_s`` has no effect; it is accepted for callers that still give it.
+    ``counts``: readings per key, if known.
     """
     order = list(order)
     # NaN is above every other value, as in SQL.
     rows = readings.select(F.col(key).alias("_key"), *dict.fromkeys([*order, "ts", "seq"]),
                            F.nanvl(F.col(value).cast("double"), F.lit(float("inf"))).alias("_value"))
-    sliced, sliced_any = add_slices(rows.where("ts IS NOT NULL AND _value IS NOT NULL"), ["_key"], order[0], slice_rows)
+    timed = rows.where("ts IS NOT NULL AND _value IS NOT NULL")
+    sliced, sliced_any = add_slices(timed, ["_key"], order[0], slice_rows, counts)
     told = T.StructType([
         T.StructField("_key", readings.schema[key].dataType), T.StructField(SLICE, T.LongType()),
         *[T.StructField(c, T.LongType()) for c in ("_at", "ts", "seq")],

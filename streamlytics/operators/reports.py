@@ -21,15 +21,17 @@ from streamlytics.sources.lines import (
 def sensor_status(readings: DataFrame) -> DataFrame:
     """One row per sensor: its latest-arrived reading, lowest and mean temperature,
     and how many jump and sustained-rise alerts it raised."""
-    status = readings.groupBy("id").agg(
+    # Kept in files: one row per sensor, whose counts also tell both kinds of alerts which sensors are hot.
+    status = cut_lineage(readings.groupBy("id").agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by("ts", "seq").alias("last_ts"),
         F.max_by("temperature", "seq").alias("last_temperature"),
         F.min("temperature").alias("min_temperature"),
         mean_of("temperature").alias("mean"),
-    )
-    jumps = jump_alerts(readings).groupBy("id").agg(F.count(F.lit(1)).alias("jumps"))
-    rises = rising_alerts(readings).groupBy("id").agg(F.count(F.lit(1)).alias("rises"))
+    ))
+    counts = status.select("id", "n")
+    jumps = jump_alerts(readings, counts=counts).groupBy("id").agg(F.count(F.lit(1)).alias("jumps"))
+    rises = rising_alerts(readings, counts=counts).groupBy("id").agg(F.count(F.lit(1)).alias("rises"))
     return status.join(jumps, "id", "left").join(rises, "id", "left").fillna(0, ["jumps", "rises"])
 
 

@@ -8,7 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from streamlytics.functions import sql as sqlfn
+from streamlytics.functions.numeric import mean_of
 from streamlytics.operators import lateness, reports, rolling, routing, windows
 from streamlytics.plans.batch import read_routed, write_routed
 from streamlytics.streaming.processors import micro_units
@@ -108,6 +111,30 @@ def test_sensor_status(spark):
     assert got == {"a": (2, 90, 20.0, 5.0, 12.5, 1, 1), "b": (1, 100, -1.0, -1.0, -1.0, 0, 0)}
 
 
+def test_sensor_status_reads_the_readings_three_times(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(sensor):
+        seen.add(1)
+        return True
+
+    df = readings_of(spark, [float(i) for i in range(50)]).where(F.udf(look, "boolean")("id"))
+    assert [tuple(r) for r in reports.sensor_status(df).collect()] == [("a", 50, 49, 49.0, 0.0, 24.5, 0, 5)]
+    assert seen.value == 150  # for the status, the jumps and the rises
+
+
+def test_means_of_any_size_are_exact(spark):
+    groups = {
+        "small": [0.1] * 10 + [-0.3, 79.9], "millionths": [0.000001, 1e-6, 999999999.999999],
+        "large": [1e9, 12345678901.25, 0.1, -1e13], "none": [None], "some": [None, 0.7], "long": [1 / 3, 0.5]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    got = {r.g: r.mean for r in df.groupBy("g").agg(mean_of("v").alias("mean")).collect()}
+    for g, values in groups.items():
+        known = [v for v in values if v is not None]
+        exact = float(sum(Decimal(repr(v)) for v in known)) / len(known) if known else None
+        assert got[g] == (sum(known) / len(known) if g == "long" else exact)
+
+
 def test_late_readings_correct_published_windows(spark):
     columns = "seq bigint, id string, ts bigint, temperature double"
     published = lateness.window_contents(spark.createDataFrame(

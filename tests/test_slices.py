@@ -178,6 +178,15 @@ def test_only_readings_that_matter_to_a_timer_are_gone_through():
     assert [(r["_key"], r["ts"], r["seq"]) for r in fired] == [("a", 211, 201), ("a", 409, 399), ("b", 17, n)]
 
 
+def test_timers_of_many_batches_are_handed_back_together():
+    # Made-up readings: each batch is one sensor with one rise.
+    batches = [pa.RecordBatch.from_pydict({
+        "_key": [f"s{i}"], SLICE: [0], "_heavy": [False], "ts": [i], "seq": [i], "_value": [1.0], "_state": [False]})
+        for i in range(50)]
+    out = list(alerts._fold_timers(10)(iter(batches)))
+    assert [r["ts"] for b in out for r in b.to_pylist()] == [i + 10 for i in range(50)] and len(out) == 1
+
+
 def test_a_reducer_sorts_numbers_before_names(spark):
     df = spark.createDataFrame([(1, "a", 100, 1.0)], "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE")
     plan = rolling.reduce_per_key(df, rolling.min_reducer)._jdf.queryExecution().executedPlan().toString()
